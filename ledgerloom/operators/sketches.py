@@ -1,0 +1,51 @@
+"""Frequent items in one pass with bounded memory (Misra-Gries summaries).
+
+Each partition folds its Arrow batches into a summary of at most ``k``
+counters: batch counts are added, and whenever more than ``k`` keys remain the
+``(k+1)``-th largest count is subtracted from all and non-positive counters are
+dropped. Every subtraction removes at least ``k+1`` times its amount, so each
+estimate undercounts by at most ``n / (k+1)`` for a partition of ``n`` rows.
+Summing the partition summaries per key keeps that bound for the whole input:
+``true - N/(k+1) <= estimate <= true``. (Misra and Gries, 1982; mergeability
+as in Agarwal et al., "Mergeable summaries", 2012.)
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+def _reduce(counts: pd.Series, k: int) -> pd.Series:
+    if len(counts) <= k:
+        return counts
+    cut = counts.nlargest(k + 1).iloc[-1]
+    counts = counts - cut
+    return counts[counts > 0]
+
+
+def _summaries(k: int, key: str):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        summary = pd.Series(dtype="int64")
+        for batch in batches:
+            keys = batch[key].dropna()
+            if keys.empty:
+                continue
+            counts = keys.map(bytes).value_counts()
+            summary = _reduce(summary.add(counts, fill_value=0).astype("int64"), k)
+        if not summary.empty:
+            yield pd.DataFrame({key: list(summary.index), "estimate": summary.to_numpy()})
+
+    return run
+
+
+def frequent_items(df: DataFrame, key: str, k: int) -> DataFrame:
+    """(key, estimate) for candidate frequent non-null keys, estimate within N/(k+1) below the truth."""
+    key_type = df.schema[key].dataType
+    schema = T.StructType([T.StructField(key, key_type), T.StructField("estimate", T.LongType())])
+    partial = df.select(key).mapInPandas(_summaries(k, key), schema)
+    return partial.groupBy(key).agg(F.sum("estimate").alias("estimate"))
