@@ -43,9 +43,21 @@ def checkpoint_root(spark: SparkSession) -> str | None:
     return root.rstrip("/") if root else None
 
 
-def work_folder(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder under the shared checkpoint folder for one run of a job."""
+def ensure_checkpoint_root(spark: SparkSession) -> str:
+    """The shared job folder; when the session names none, one under the table warehouse.
+
+    The warehouse is where the session already keeps its managed tables, so on
+    a cluster it is shared storage, never one machine's scratch space.
+    """
     root = checkpoint_root(spark)
     if root is None:
-        raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for job state")
-    return f"{root}/{purpose}-{uuid.uuid4().hex[:12]}"
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        root = f"{warehouse}/_ledgerloom_work"
+        spark.sparkContext.setCheckpointDir(root)
+        spark.conf.set("spark.checkpoint.dir", root)
+    return root
+
+
+def work_folder(spark: SparkSession, purpose: str) -> str:
+    """A fresh folder under the shared job folder for one run of a job."""
+    return f"{ensure_checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"

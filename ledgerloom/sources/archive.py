@@ -1,0 +1,30 @@
+"""Compressed text archives of the log.
+
+Line archives are stored as segments:
+``<root>/archive_file=<path>/segment=<first line>[-<n>]/part-*.txt.snappy``.
+A segment holds consecutive lines of one archived file starting at its first
+line number, like log segments named by their base offset; the optional
+``-<n>`` marks a repeated delivery of lines. Snappy text is not splittable, so
+each segment is read whole by one task and many segments read in parallel;
+the writer bounds segment length so no task holds more than one segment.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+SEGMENT_SCHEMA = "value string, archive_file string, segment string"
+
+
+def scan_segments(spark: SparkSession, root: str) -> DataFrame:
+    """One row per archived line: ``archive_file``, ``line_no`` and ``value`` exactly as stored."""
+    segments = spark.read.schema(SEGMENT_SCHEMA).text(root, wholetext=True)
+    text = F.col("value")
+    pieces = F.split(text, "\n", -1)
+    # A segment ends with a line break; the empty piece after it is not a line.
+    lines = F.when(F.endswith(text, F.lit("\n")), F.slice(pieces, 1, F.size(pieces) - 1)).otherwise(pieces)
+    base = F.substring_index(F.col("segment"), "-", 1).cast("bigint")
+    return segments.select(
+        "archive_file", base.alias("_base"), F.posexplode(lines).alias("_pos", "value")
+    ).select("archive_file", (F.col("_base") + F.col("_pos")).alias("line_no"), "value")
