@@ -1,0 +1,28 @@
+"""A keyed table written one micro-batch at a time, safe under replay.
+
+Each batch lands in ``<root>/batch=<id>`` and replaces whatever an earlier
+attempt of the same batch left there, so a batch delivered twice (a crash
+between the write and the commit of its offsets) leaves one copy. Reads keep
+one row per key: positions redelivered by the topic in other batches are
+equal rows, so any copy can stay. ``compact`` rewrites the table with one row
+per key.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def write_batch(rows: DataFrame, root: str, batch_id: int) -> None:
+    rows.write.mode("overwrite").parquet(f"{root}/batch={batch_id}")
+
+
+def read_keyed(spark: SparkSession, root: str, key: Sequence[str]) -> DataFrame:
+    rows = spark.read.parquet(root).drop("batch")
+    return rows.dropDuplicates(list(key))
+
+
+def compact(spark: SparkSession, root: str, key: Sequence[str], target: str) -> None:
+    read_keyed(spark, root, key).write.mode("errorifexists").parquet(target)
