@@ -12,14 +12,20 @@ as in Agarwal et al., "Mergeable summaries", 2012.)
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+# Tasks receive these functions by value, so workers need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 def _reduce(counts: pd.Series, k: int) -> pd.Series:
     if len(counts) <= k:
         return counts

@@ -43,7 +43,12 @@ def statement_texts(sql: Column) -> Column:
 
 def ledger_of(stmt: Column) -> Column:
     """The ledger a statement feeds, or null when its table routes nowhere."""
-    return F.nullif(F.regexp_extract(stmt, P.ROUTE, 1), F.lit(""))
+    return F.nullif(ledger_label(stmt), F.lit(""))
+
+
+def ledger_label(stmt: Column) -> Column:
+    """The ledger a statement feeds, or "" when its table routes nowhere (one regex pass)."""
+    return F.regexp_extract(stmt, P.ROUTE, 1)
 
 
 def tuple_body(stmt: Column) -> Column:
@@ -57,6 +62,19 @@ def split_values(body: Column) -> Column:
     return F.transform(pieces, lambda x: F.btrim(x, F.lit(P.TRIM_CHARS)))
 
 
+def spread(records: DataFrame) -> DataFrame:
+    """Round-robin the records over the cluster when the source has fewer splits than cores.
+
+    Parsing is CPU-bound per record. A large log arrives in many splits and is
+    left as it is; a source with few splits (one Parquet row group, one
+    compressed file) would otherwise leave all but a few cores idle.
+    """
+    cores = records.sparkSession.sparkContext.defaultParallelism
+    if records.isStreaming or records.rdd.getNumPartitions() >= cores:
+        return records
+    return records.repartition(cores)
+
+
 def decode_payload(records: DataFrame, keep: Sequence[str] = POSITION) -> DataFrame:
     return records.select(*keep, decoded_text(F.col("value")).alias("text"))
 
@@ -98,10 +116,10 @@ def labelled_statements(records: DataFrame, keep: Sequence[str] = POSITION, with
     extra = ["text"] if with_text else []
     labelled = F.transform(
         statement_texts(F.col("sql")),
-        lambda s: F.struct(s.alias("stmt"), ledger_of(s).alias("ledger")),
+        lambda s: F.struct(s.alias("stmt"), ledger_label(s).alias("ledger")),
     )
     return stripped.select(*keep, *extra, F.posexplode(labelled).alias("stmt_idx", "s")).select(
-        *keep, *extra, F.col("stmt_idx"), F.col("s.ledger").alias("ledger"), F.col("s.stmt").alias("stmt")
+        *keep, *extra, F.col("stmt_idx"), F.nullif(F.col("s.ledger"), F.lit("")).alias("ledger"), F.col("s.stmt").alias("stmt")
     )
 
 

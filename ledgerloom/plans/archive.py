@@ -33,16 +33,20 @@ def ledger_from_lines(lines: DataFrame, ledger: L.Ledger) -> DataFrame:
     return parse.ledger_rows(tokenized, ledger)
 
 
+def archive_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return S.spread(read_table(spark, folder, "log_archive"))
+
+
 def balance_ledger_from_archive(spark: SparkSession, folder: str) -> DataFrame:
-    return ledger_from_lines(read_table(spark, folder, "log_archive"), L.BALANCE)
+    return ledger_from_lines(archive_lines(spark, folder), L.BALANCE)
 
 
 def order_ledger_from_archive(spark: SparkSession, folder: str) -> DataFrame:
-    return ledger_from_lines(read_table(spark, folder, "log_archive"), L.ORDER)
+    return ledger_from_lines(archive_lines(spark, folder), L.ORDER)
 
 
 def deal_ledger_from_archive(spark: SparkSession, folder: str) -> DataFrame:
-    return ledger_from_lines(read_table(spark, folder, "log_archive"), L.DEAL)
+    return ledger_from_lines(archive_lines(spark, folder), L.DEAL)
 
 
 def union_records(spark: SparkSession, folder: str) -> DataFrame:

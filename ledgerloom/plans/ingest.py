@@ -7,15 +7,21 @@ from pyspark.sql import functions as F
 
 from ledgerloom import ledgers as L
 from ledgerloom.functions import patterns as P
+from ledgerloom.functions import values as V
 from ledgerloom.functions.timecols import epoch_seconds, timestamp_hour
 from ledgerloom.operators import parse
 from ledgerloom.operators import statements as S
-from ledgerloom.sources.topic import engine_log
+from ledgerloom.sources.topic import engine_log as read_engine_log
 
 POSITION = S.POSITION
 TRACE = [*POSITION, "timestamp"]
 
 
+def engine_log(spark: SparkSession, folder: str) -> DataFrame:
+    """The topic dump, spread over the cores when it arrives in few splits."""
+    return S.spread(read_engine_log(spark, folder))
+
+
 # ---------------------------------------------------------------- chain steps
 
 
@@ -164,9 +170,16 @@ def gate_counts(records: DataFrame) -> DataFrame:
         F.coalesce(S.passes_gate(F.col("text")), F.lit(False)).alias("passed"),
         "text",
     )
-    labelled = F.transform(
+    routed = F.transform(
         S.statement_texts(S.sql_text(F.col("text"))),
-        lambda s: F.struct(S.ledger_of(s).alias("ledger"), S.tuple_body(s).alias("tuple")),
+        lambda s: F.struct(s.alias("stmt"), S.ledger_label(s).alias("ledger")),
+    )
+    labelled = F.transform(
+        routed,
+        lambda r: F.struct(
+            F.nullif(r["ledger"], F.lit("")).alias("ledger"),
+            F.when(r["ledger"] != "", S.tuple_body(r["stmt"])).alias("tuple"),
+        ),
     )
     stmts = base.select(
         "topic", "hour", "empty", "passed",
@@ -204,20 +217,24 @@ def ingest_gate_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def engine_times(records: DataFrame) -> DataFrame:
-    """Every ledger row with its position, record time and engine time, all three ledgers."""
-    parts = []
-    for ledger in L.LEDGERS:
-        rows = positioned_ledger(records, ledger)
-        parts.append(
-            rows.select(
-                *TRACE, "stmt_idx", F.lit(ledger.name).alias("ledger"),
-                F.col(L.ENGINE_TIME[ledger.name]).alias("engine_time"),
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.withColumn("lag", epoch_seconds(F.col("timestamp")) - F.col("engine_time"))
+    """Every ledger row of all three ledgers with its position, record time and engine time.
+
+    One parse of the log: the engine time is read from the ledger's own
+    position (``finish_time`` for orders, ``time`` otherwise) and a statement
+    counts only when it parses as a row of its ledger.
+    """
+    tokenized = S.tokenized_statements(records, keep=TRACE)
+    where = {
+        ledger.name: next(f.pos for f in ledger.fields if f.name == L.ENGINE_TIME[ledger.name]) for ledger in L.LEDGERS
+    }
+    pos = None
+    for name, p in where.items():
+        pos = F.when(F.col("ledger") == name, F.lit(p)) if pos is None else pos.when(F.col("ledger") == name, F.lit(p))
+    engine_time = V.as_double(F.get(F.col("fields"), pos))
+    row = F.struct(engine_time.alias("engine_time"), parse.statement_reason(tokenized).alias("reason"))
+    parsed = tokenized.select(*TRACE, F.col("stmt_idx").cast("int").alias("stmt_idx"), "ledger", F.inline(F.array(row)))
+    rows = parsed.where(F.col("reason").isNull()).drop("reason")
+    return rows.withColumn("lag", epoch_seconds(F.col("timestamp")) - F.col("engine_time"))
 
 
 def late_statements(spark: SparkSession, folder: str, threshold_seconds: float = 600.0) -> DataFrame:
