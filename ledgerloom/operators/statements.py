@@ -97,13 +97,25 @@ def strip_log_prefix(records: DataFrame, keep: Sequence[str] = POSITION, with_te
     return gated.select(*cols)
 
 
+def _gated_statements(text: Column) -> Column:
+    """The statements of a message that passes the gate, else null (no rows when exploded).
+
+    The gate sits inside the generator rather than in a filter: Catalyst would
+    push a filter below the repartition of ``spread``, back into the scan task.
+    """
+    ok = (F.length(text) > 0) & passes_gate(text)
+    return F.when(ok, statement_texts(sql_text(text)))
+
+
+def _decoded(records: DataFrame, keep: Sequence[str], with_text: bool) -> DataFrame:
+    return records.select(*keep, decoded_text(F.col("value")).alias("text"))
+
+
 def explode_statements(records: DataFrame, keep: Sequence[str] = POSITION, with_text: bool = False) -> DataFrame:
     """One row per statement of each accepted message: ``stmt_idx`` and ``stmt``."""
-    stripped = strip_log_prefix(records, keep, with_text)
     extra = ["text"] if with_text else []
-    return stripped.select(
-        *keep, *extra, F.posexplode(statement_texts(F.col("sql"))).alias("stmt_idx", "stmt")
-    )
+    decoded = _decoded(records, keep, with_text)
+    return decoded.select(*keep, *extra, F.posexplode(_gated_statements(F.col("text"))).alias("stmt_idx", "stmt"))
 
 
 def labelled_statements(records: DataFrame, keep: Sequence[str] = POSITION, with_text: bool = False) -> DataFrame:
@@ -112,13 +124,13 @@ def labelled_statements(records: DataFrame, keep: Sequence[str] = POSITION, with
     The ledger label is computed inside the generator, so filters on it stay
     above the explode and the routing pattern runs once per statement.
     """
-    stripped = strip_log_prefix(records, keep, with_text)
     extra = ["text"] if with_text else []
+    decoded = _decoded(records, keep, with_text)
     labelled = F.transform(
-        statement_texts(F.col("sql")),
+        _gated_statements(F.col("text")),
         lambda s: F.struct(s.alias("stmt"), ledger_label(s).alias("ledger")),
     )
-    return stripped.select(*keep, *extra, F.posexplode(labelled).alias("stmt_idx", "s")).select(
+    return decoded.select(*keep, *extra, F.posexplode(labelled).alias("stmt_idx", "s")).select(
         *keep, *extra, F.col("stmt_idx"), F.nullif(F.col("s.ledger"), F.lit("")).alias("ledger"), F.col("s.stmt").alias("stmt")
     )
 

@@ -14,9 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerloom import ledgers as L
-from ledgerloom.plans.ingest import positioned_ledger
+from ledgerloom.plans.ingest import engine_log, positioned_ledger
 from ledgerloom.sources.tables import read_table
-from ledgerloom.sources.topic import engine_log
 
 KEY = ["user_id", "asset", "btype"]
 REQUIRED = "user_id IS NOT NULL AND asset IS NOT NULL AND btype IS NOT NULL AND time IS NOT NULL AND balance IS NOT NULL"

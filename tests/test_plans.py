@@ -1,6 +1,9 @@
 """Plan shape: extraction stays narrow and JVM-side; scans prune columns and push filters."""
 
+from ledgerloom import ledgers as L
+from ledgerloom.operators.statements import spread
 from ledgerloom.plans import ingest, market, topic
+from ledgerloom.plans.ingest import ledger_from_records
 
 
 def _plan(df):
@@ -9,9 +12,22 @@ def _plan(df):
 
 def test_ledger_extraction_has_no_shuffle_or_python(spark, sf001):
     plan = _plan(ingest.balance_ledger_from_log(spark, sf001))
-    assert "Exchange" not in plan
+    assert "hashpartitioning" not in plan and "rangepartitioning" not in plan
     assert "Python" not in plan and "ArrowEval" not in plan
-    assert plan.count("INSERT\\sINTO\\s(") >= 1
+
+
+def test_many_split_log_is_parsed_where_it_is_read(spark, sf001, scratch):
+    spark.read.parquet(f"{sf001}/engine_log.parquet").repartition(16).write.parquet(f"{scratch}/log")
+    records = spark.read.parquet(f"{scratch}/log")
+    assert spread(records) is records
+    plan = _plan(ledger_from_records(spread(records), L.BALANCE))
+    assert "Exchange" not in plan
+
+
+def test_gate_runs_after_the_spread(spark, sf001):
+    plan = _plan(ingest.balance_ledger_from_log(spark, sf001))
+    below_exchange = plan.split("Exchange RoundRobinPartitioning")[1]
+    assert "RLIKE" not in below_exchange
 
 
 def test_field_split_runs_once(spark, sf001):
