@@ -82,7 +82,10 @@ def fan_out_batch(root: str, write: Callable[[DataFrame, str, int], None] | None
     writer = write or default_write
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        tokenized = S.tokenized_statements(S.spread(batch), keep=[*S.POSITION, "timestamp"], with_text=True).persist()
+        tokenized = S.tokenized_statements(S.spread(batch), keep=[*S.POSITION, "timestamp"], with_text=True)
+        # Keep the whole message only beside statements that will be rejects.
+        rejected = parse.statement_reason(tokenized).isNotNull()
+        tokenized = tokenized.withColumn("text", F.when(rejected, F.col("text"))).persist()
         try:
             for ledger in L.LEDGERS:
                 writer(parse.ledger_rows(tokenized, ledger, [*S.POSITION, "stmt_idx"]), ledger.name, batch_id)

@@ -88,3 +88,13 @@ def test_log_stream_scan_keeps_history_topic(spark, sf001):
     got = _ms(streams.log_stream_scan(spark, sf001))
     want = _ms(engine_log(spark, sf001).where(F.col("topic") == "exch.me.history"))
     assert got == want
+
+
+def test_fan_out_rejects_match_batch(spark, odd, scratch):
+    from ledgerloom.sources.topic import engine_log_stream
+
+    SI.start_fan_out(engine_log_stream(spark, odd), f"{scratch}/out", f"{scratch}/ck", bounded=True)
+    written = spark.read.parquet(f"{scratch}/out/statement_rejects").select("value", "stmt_idx", "ledger", "reason")
+    assert _ms(written) == _ms(ingest.statement_rejects(spark, odd))
+    ledgers = spark.read.parquet(f"{scratch}/out/{L.DEAL.name}").drop("topic", "partition", "offset", "stmt_idx", "batch")
+    assert _ms(ledgers) == _ms(ingest.deal_ledger_from_log(spark, odd))
