@@ -21,7 +21,7 @@ from ledgerloom.operators import statements as S
 from ledgerloom.plans.ingest import exactly_once_balance, ledger_from_records, positioned_ledger
 from ledgerloom.plans.positions import KEY as BALANCE_KEY
 from ledgerloom.plans.positions import log_candidates, merge_latest, table_candidates
-from ledgerloom.sinks import keyed
+from ledgerloom.sinks import batches
 from ledgerloom.sources.tables import read_table
 from ledgerloom.sources.topic import HISTORY_TOPIC, engine_log_stream, subscribe
 
@@ -77,7 +77,7 @@ def fan_out_batch(root: str, write: Callable[[DataFrame, str, int], None] | None
     """
 
     def default_write(rows: DataFrame, name: str, batch_id: int) -> None:
-        keyed.write_batch(rows, f"{root}/{name}", batch_id)
+        batches.write_attempt(rows, f"{root}/{name}", batch_id)
 
     writer = write or default_write
 
@@ -108,7 +108,7 @@ def written_counts(spark: SparkSession, root: str, names=OUTPUTS[:3]) -> DataFra
     """Rows written per output, one row per name even when nothing was written."""
     counts = None
     for name in names:
-        rows = spark.read.parquet(f"{root}/{name}")
+        rows = batches.read_batches(spark, f"{root}/{name}")
         part = rows.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("ledger"), "rows")
         counts = part if counts is None else counts.unionByName(part)
     return counts
@@ -121,7 +121,7 @@ def balance_positions_batch(root: str):
     """foreachBatch: the batch's balance rows keyed by source position, replay-safe."""
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        keyed.write_batch(exactly_once_balance(batch), root, batch_id)
+        batches.write_attempt(exactly_once_balance(batch), root, batch_id)
 
     return run
 
@@ -132,7 +132,7 @@ def start_exactly_once_balance(source: DataFrame, root: str, checkpoint: str, bo
 
 
 def read_exactly_once_balance(spark: SparkSession, root: str) -> DataFrame:
-    return keyed.read_keyed(spark, root, POSITION_KEY).select(*POSITION_KEY, *L.BALANCE.columns)
+    return batches.read_keyed(spark, root, POSITION_KEY).select(*POSITION_KEY, *L.BALANCE.columns)
 
 
 # ---------------------------------------------------------------- windows, candles, dedupe
@@ -155,15 +155,19 @@ def window_counts(source: DataFrame) -> DataFrame:
 
 
 def start_complete_snapshot(result: DataFrame, sink: str, checkpoint: str, bounded: bool = False) -> StreamingQuery:
-    """Complete-mode output rewritten to ``sink`` after every batch."""
+    """Complete-mode output, one version per batch under ``sink``; read with ``read_complete``."""
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(sink)
+        batches.write_attempt(batch, sink, batch_id)
 
     writer = result.writeStream.outputMode("complete").foreachBatch(run).option("checkpointLocation", checkpoint)
     return _finish(_trigger(writer, bounded).start(), bounded)
 
 
+def read_complete(spark: SparkSession, sink: str) -> DataFrame:
+    return batches.read_latest(spark, sink)
+
+
 def deal_candles(source: DataFrame, watermark: str = "10 minutes") -> DataFrame:
     """One-minute candles per market over record time, closed once the watermark passes.
 
@@ -192,40 +196,21 @@ def deduplicated_records(source: DataFrame, watermark: str = "1 hour") -> DataFr
 def snapshot_batch(spark: SparkSession, root: str):
     """foreachBatch: merge the batch's balance rows into the newest snapshot version.
 
-    Version ``n`` is written from version ``n-1`` and batch ``n`` and replaces
-    any earlier attempt of the same batch, so a replayed batch gives the same
-    snapshot. Reading the latest version is a listing of ``root``.
+    Version ``n`` is computed from version ``n-1`` and batch ``n``, so a
+    replayed batch gives the same snapshot again. The seed is version -1.
     """
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        previous = latest_snapshot(spark, root, before=batch_id)
+        previous = batches.read_latest(spark, root, before=batch_id)
         updates = log_candidates(positioned_ledger(batch, L.BALANCE))
-        merge_latest(previous, updates).write.mode("overwrite").parquet(f"{root}/version={batch_id}")
+        batches.write_attempt(merge_latest(previous, updates), root, batch_id)
 
     return run
 
 
 def seed_snapshot(balances: DataFrame, root: str) -> None:
-    merge_latest(table_candidates(balances).limit(0), table_candidates(balances)).write.mode("overwrite").parquet(
-        f"{root}/version=-1"
-    )
-
-
-def _versions(spark: SparkSession, root: str) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    out = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if name.startswith("version=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            out.append(int(name.split("=", 1)[1]))
-    return sorted(out)
-
-
-def latest_snapshot(spark: SparkSession, root: str, before: int | None = None) -> DataFrame:
-    versions = [v for v in _versions(spark, root) if before is None or v < before]
-    return spark.read.parquet(f"{root}/version={versions[-1]}")
+    seed = table_candidates(balances)
+    batches.write_attempt(merge_latest(seed.limit(0), seed), root, -1)
 
 
 def start_balance_snapshot(
@@ -236,7 +221,7 @@ def start_balance_snapshot(
 
 
 def read_balance_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    return latest_snapshot(spark, root).select(*BALANCE_KEY, "balance", "time")
+    return batches.read_latest(spark, root).select(*BALANCE_KEY, "balance", "time")
 
 
 def seed_from_table(spark: SparkSession, folder: str, root: str) -> None:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom import ledgers as L
 from ledgerloom.plans import ingest, positions, streams
+from ledgerloom.sinks import batches
 from ledgerloom.sources.topic import dump_stream, engine_log
 from ledgerloom.streaming import ingest as SI
 
@@ -94,7 +95,17 @@ def test_fan_out_rejects_match_batch(spark, odd, scratch):
     from ledgerloom.sources.topic import engine_log_stream
 
     SI.start_fan_out(engine_log_stream(spark, odd), f"{scratch}/out", f"{scratch}/ck", bounded=True)
-    written = spark.read.parquet(f"{scratch}/out/statement_rejects").select("value", "stmt_idx", "ledger", "reason")
+    written = batches.read_batches(spark, f"{scratch}/out/statement_rejects").select("value", "stmt_idx", "ledger", "reason")
     assert _ms(written) == _ms(ingest.statement_rejects(spark, odd))
-    ledgers = spark.read.parquet(f"{scratch}/out/{L.DEAL.name}").drop("topic", "partition", "offset", "stmt_idx", "batch")
+    ledgers = batches.read_batches(spark, f"{scratch}/out/{L.DEAL.name}").drop("topic", "partition", "offset", "stmt_idx")
     assert _ms(ledgers) == _ms(ingest.deal_ledger_from_log(spark, odd))
+
+
+def test_replayed_attempt_is_read_once(spark, scratch):
+    rows = spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string")
+    batches.write_attempt(rows, f"{scratch}/t", 0)
+    batches.write_attempt(rows, f"{scratch}/t", 0)
+    batches.write_attempt(rows.limit(1), f"{scratch}/t", 1)
+    assert batches.read_batches(spark, f"{scratch}/t").count() == 3
+    assert batches.read_latest(spark, f"{scratch}/t").count() == 1
+    assert batches.read_latest(spark, f"{scratch}/t", before=1).count() == 2
