@@ -11,35 +11,44 @@ LITERAL = r"""(?:'(?:[^'\\]++|\\.|'')*+'|"(?:[^"\\]++|\\.|"")*+")"""
 
 # The whole-message shape the ingest accepts (case-sensitive, nothing after the
 # final ")" or ");"): something, INSERT INTO, a column list in parentheses,
-# VALUES, one white-space character and a parenthesised tuple. Each atomic group
-# takes the earliest occurrence of its anchor, which accepts exactly the messages
-# that the unanchored form accepts, without backtracking.
-GATE = r"(?s)\A(?>.+?INSERT\sINTO\s)(?>.+?\()(?>.+?\))(?>.+?VALUES\s\().+\);?\z"
+# VALUES, one white-space character and a parenthesised tuple. Each step takes
+# the earliest occurrence of its anchor at least one character further on, which
+# accepts exactly the messages that the unanchored form accepts. Possessive
+# skips over runs without the anchor's first letter keep it linear and fast.
+GATE = (
+    r"(?s)\A.(?:[^I]++|I(?!NSERT\sINTO\s))*+INSERT\sINTO\s"
+    r".[^(]*+\("
+    r".[^)]*+\)"
+    r".(?:[^V]++|V(?!ALUES\s\())*+VALUES\s\("
+    r".+\);?\z"
+)
 
 # One statement per match, group 1. \G chains the matches so that quote state is
 # tracked over the whole text: text between statements is skipped literal by
 # literal, a statement runs to the next unquoted ";" or INSERT INTO, and an
 # opening quote that is never closed ends the statement and hides the rest.
+# Runs of ordinary characters are taken whole by a possessive class, so the
+# group loop turns only at quotes and at "I".
 STATEMENT = (
-    r"(?s)\G(?:" + LITERAL + r"|(?!INSERT\sINTO\s)[^'\"])*+"
-    r"(INSERT\sINTO\s(?:" + LITERAL + r"|(?!INSERT\sINTO\s)[^'\";])*+)"
+    r"(?s)\G(?:[^'\"I]++|" + LITERAL + r"|(?!INSERT\sINTO\s)I)*+"
+    r"(INSERT\sINTO\s(?:[^'\";I]++|" + LITERAL + r"|(?!INSERT\sINTO\s)I)*+)"
     r"(?:['\"].*)?"
 )
 
 # The ledger a statement feeds, by table-name prefix (suffixes such as _17 pass).
-ROUTE = r"(?s)\AINSERT\sINTO\s(balance_history|order_history|user_deal_history)(?=.+?VALUES.)"
+ROUTE = r"(?s)\AINSERT\sINTO\s(balance_history|order_history|user_deal_history)(?=.(?:[^V]++|V(?!ALUES.))*+VALUES.)"
 
 # The table name as written: up to the first white space or "(".
 TABLE_NAME = r"(?s)\AINSERT\sINTO\s([^\s(]+)"
 
 # The column list: between the first "(" after the table name and its ")".
-COLUMN_LIST = r"(?s)\AINSERT\sINTO\s[^(]*+\(((?:" + LITERAL + r"|[^'\"()])*+)\)"
+COLUMN_LIST = r"(?s)\AINSERT\sINTO\s[^(]*+\(((?:[^'\"()]++|" + LITERAL + r")*+)\)"
 
 # The body of the single VALUES tuple, closed by the statement's last ")".
-TUPLE = r"(?s)\A(?>.*?VALUES)[^(]*+\(((?:" + LITERAL + r"|[^'\"()])*+)\)\s*\z"
+TUPLE = r"(?s)\A(?:[^V]++|V(?!ALUES))*+VALUES[^(]*+\(((?:[^'\"()]++|" + LITERAL + r")*+)\)\s*\z"
 
 # One tuple value per match, group 1, applied to the body with a "," appended.
-FIELD = r"(?s)\G((?:" + LITERAL + r"|[^,'\"])*+),"
+FIELD = r"(?s)\G((?:[^,'\"]++|" + LITERAL + r")*+),"
 
 # A value that is one whole quoted literal.
 QUOTED = r"(?s)\A" + LITERAL + r"\z"

@@ -32,7 +32,7 @@ def test_gate_runs_after_the_spread(spark, sf001):
 
 def test_field_split_runs_once(spark, sf001):
     plan = ingest.balance_ledger_from_log(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
-    assert plan.count("(?s)\\G((?:") == 1
+    assert plan.count("(?s)\\G((?:[^,") == 1
 
 
 def test_scan_reads_only_needed_columns(spark, sf001):
