@@ -69,10 +69,15 @@ def spread(records: DataFrame) -> DataFrame:
     left as it is; a source with few splits (one Parquet row group, one
     compressed file) would otherwise leave all but a few cores idle.
     """
-    cores = records.sparkSession.sparkContext.defaultParallelism
-    if records.isStreaming or records.rdd.getNumPartitions() >= cores:
+    if records.isStreaming:
         return records
-    return records.repartition(cores)
+    try:
+        cores = records.sparkSession.sparkContext.defaultParallelism
+        splits = records.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the source's own splits.
+        return records
+    return records if splits >= cores else records.repartition(cores)
 
 
 def decode_payload(records: DataFrame, keep: Sequence[str] = POSITION) -> DataFrame:
