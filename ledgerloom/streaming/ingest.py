@@ -192,36 +192,58 @@ def deduplicated_records(source: DataFrame, watermark: str = "1 hour") -> DataFr
 
 # ---------------------------------------------------------------- balance snapshot
 
+COMPACT_EVERY = 50
 
-def snapshot_batch(spark: SparkSession, root: str):
-    """foreachBatch: merge the batch's balance rows into the newest snapshot version.
 
-    Version ``n`` is computed from version ``n-1`` and batch ``n``, so a
-    replayed batch gives the same snapshot again. The seed is version -1.
+def snapshot_batch(spark: SparkSession, root: str, compact_every: int = COMPACT_EVERY):
+    """foreachBatch: keep the newest-balance snapshot current, merge-on-read.
+
+    Each batch writes only its own per-key winners as a delta, so a batch costs
+    in proportion to its size, not to the snapshot. Every ``compact_every``
+    batches the base and the deltas since it are merged into a new base. The
+    merge is a ``max_by`` over a total order, so it is associative and
+    idempotent: a replayed batch writes an identical delta, and the result does
+    not depend on batch boundaries or arrival order.
     """
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        previous = batches.read_latest(spark, root, before=batch_id)
         updates = log_candidates(positioned_ledger(batch, L.BALANCE))
-        batches.write_attempt(merge_latest(previous, updates), root, batch_id)
+        batches.write_attempt(merge_latest(updates.limit(0), updates), f"{root}/delta", batch_id)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            batches.write_attempt(current_snapshot(spark, root), f"{root}/base", batch_id)
 
     return run
 
 
 def seed_snapshot(balances: DataFrame, root: str) -> None:
+    """The ledger table's newest balances, as the base before the first batch."""
     seed = table_candidates(balances)
-    batches.write_attempt(merge_latest(seed.limit(0), seed), root, -1)
+    batches.write_attempt(merge_latest(seed.limit(0), seed), f"{root}/base", -1)
+
+
+def current_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """The newest base merged with every delta written after it."""
+    bases = batches.complete_attempts(spark, f"{root}/base")
+    newest = max(bases)
+    base = spark.read.parquet(bases[newest])
+    later = [p for b, p in sorted(batches.complete_attempts(spark, f"{root}/delta").items()) if b > newest]
+    if not later:
+        return base
+    return merge_latest(base, spark.read.parquet(*later))
 
 
 def start_balance_snapshot(
-    spark: SparkSession, source: DataFrame, root: str, checkpoint: str, bounded: bool = False
+    spark: SparkSession, source: DataFrame, root: str, checkpoint: str, bounded: bool = False,
+    compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
-    writer = source.writeStream.foreachBatch(snapshot_batch(spark, root)).option("checkpointLocation", checkpoint)
+    writer = source.writeStream.foreachBatch(snapshot_batch(spark, root, compact_every)).option(
+        "checkpointLocation", checkpoint
+    )
     return _finish(_trigger(writer, bounded).start(), bounded)
 
 
 def read_balance_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    return batches.read_latest(spark, root).select(*BALANCE_KEY, "balance", "time")
+    return current_snapshot(spark, root).select(*BALANCE_KEY, "balance", "time")
 
 
 def seed_from_table(spark: SparkSession, folder: str, root: str) -> None:

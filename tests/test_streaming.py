@@ -65,7 +65,11 @@ def test_replayed_batch_leaves_one_row_per_position(spark, sf001, scratch):
 def test_snapshot_matches_batch_latest(spark, sf001, scratch):
     _split_source(spark, sf001, f"{scratch}/src")
     SI.seed_from_table(spark, sf001, f"{scratch}/snap")
-    SI.start_balance_snapshot(spark, dump_stream(spark, f"{scratch}/src", max_files_per_trigger=1), f"{scratch}/snap", f"{scratch}/ck", bounded=True)
+    SI.start_balance_snapshot(
+        spark, dump_stream(spark, f"{scratch}/src", max_files_per_trigger=1), f"{scratch}/snap", f"{scratch}/ck",
+        bounded=True, compact_every=2,
+    )
+    assert sorted(batches.complete_attempts(spark, f"{scratch}/snap/base")) == [-1, 1]
     assert _ms(SI.read_balance_snapshot(spark, f"{scratch}/snap")) == _ms(positions.user_balance_latest(spark, sf001))
 
 
