@@ -15,13 +15,29 @@ from ledgerloom.functions import patterns as P
 
 
 def is_null_token(x: Column) -> Column:
-    return F.lower(x) == F.lit("null")
+    return (F.length(x) == 4) & (F.lower(x) == F.lit("null"))
+
+
+def is_integer_text(x: Column) -> Column:
+    """Only digits and signs; with a successful cast this is exactly ``[+-]?\\d+``."""
+    return F.translate(x, "0123456789+-", "") == F.lit("")
+
+
+def is_quoted(x: Column) -> Column:
+    """One whole quoted literal. The pattern runs only when the inside holds a quote or backslash."""
+    first, last = F.substr(x, F.lit(1), F.lit(1)), F.substr(x, F.length(x), F.lit(1))
+    inner = F.substr(x, F.lit(2), F.length(x) - 2)
+    plain = (F.instr(inner, first) == 0) & (F.instr(inner, "\\") == 0)
+    framed = (F.length(x) >= 2) & first.isin("'", '"') & (first == last)
+    return framed & (plain | x.rlike(P.QUOTED))
 
 
 def unquote(x: Column) -> Column:
     """A quoted literal without its quotes, with \\' \\" \\\\ and '' decoded; other text as is."""
     inner = F.substr(x, F.lit(2), F.length(x) - 2)
-    return F.when(x.rlike(P.QUOTED), F.regexp_replace(inner, F.lit(P.UNESCAPE), F.lit("$1$2"))).otherwise(x)
+    escaped = (F.instr(inner, "\\") > 0) | (F.instr(inner, "''") > 0)
+    decoded = F.when(escaped, F.regexp_replace(inner, F.lit(P.UNESCAPE), F.lit("$1$2"))).otherwise(inner)
+    return F.when(is_quoted(x), decoded).otherwise(x)
 
 
 def as_string(x: Column) -> Column:
@@ -38,7 +54,7 @@ def as_double(x: Column) -> Column:
 
 
 def as_int(x: Column) -> Column:
-    return F.when(x.rlike(P.INTEGER), x.try_cast("int"))
+    return F.when(is_integer_text(x), x.try_cast("int"))
 
 
 def as_money(x: Column) -> Column:
@@ -46,7 +62,7 @@ def as_money(x: Column) -> Column:
 
 
 def as_big_id(x: Column) -> Column:
-    return F.when(x.rlike(P.INTEGER), x.try_cast("decimal(38,0)"))
+    return F.when(is_integer_text(x), x.try_cast("decimal(38,0)"))
 
 
 CONVERT = {

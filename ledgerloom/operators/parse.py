@@ -102,3 +102,46 @@ def rejects(tokenized: DataFrame, keep: Sequence[str]) -> DataFrame:
     """Routed statements of any ledger that give no row, with their reason."""
     reason = F.struct(statement_reason(tokenized).alias("reason"))
     return tokenized.select(*keep, "ledger", F.inline(F.array(reason))).where(F.col("reason").isNotNull())
+
+
+def parse_all(tokenized: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """Every routed statement typed for its own ledger, with its reject reason, in one pass.
+
+    Each row carries one struct column per ledger (null unless the statement
+    routes there) and ``reason``. Conversions run only for the statement's own
+    ledger (``CASE WHEN`` short-circuits) and once each: the reason is derived
+    from the converted values in the next projection, behind a generator.
+    """
+    fields = F.col("fields")
+    typed = []
+    for ledger in L.LEDGERS:
+        values = [V.convert(f.kind, _value(fields, f.pos)).alias(f.name) for f in ledger.fields]
+        raw = [_value(fields, f.pos).alias(f"_raw_{f.name}") for f in ledger.fields if f.kind != "string"]
+        typed.append(F.when(F.col("ledger") == ledger.name, F.struct(*values, *raw)).alias(f"_p_{ledger.name}"))
+    step = tokenized.select(*keep, "ledger", "tuple", F.size(fields).alias("_n"), *typed)
+    reason = None
+    outputs = []
+    for ledger in L.LEDGERS:
+        p = f"_p_{ledger.name}"
+        fits = F.lit(True)
+        for f in ledger.fields:
+            if f.kind != "string":
+                fits = fits & (V.is_null_token(F.col(f"{p}._raw_{f.name}")) | F.col(f"{p}.{f.name}").isNotNull())
+        r = (
+            F.when(F.col("tuple").isNull(), F.lit(NO_TUPLE))
+            .when(F.col("_n") < ledger.arity, F.lit(ARITY))
+            .when(~fits, F.lit(BAD_FIELD))
+        )
+        is_mine = F.col("ledger") == ledger.name
+        reason = F.when(is_mine, r) if reason is None else reason.when(is_mine, r)
+        outputs.append(
+            F.when(is_mine, F.struct(*[F.col(f"{p}.{f.name}").alias(f.name) for f in ledger.fields])).alias(ledger.name)
+        )
+    row = F.struct(reason.alias("reason"), *outputs)
+    return step.select(*keep, "ledger", F.inline(F.array(row)))
+
+
+def rows_of(parsed: DataFrame, ledger: Ledger, keep: Sequence[str] = ()) -> DataFrame:
+    """One ledger's rows from ``parse_all`` output, in sink order with a null ``id``."""
+    mine = parsed.where((F.col("ledger") == ledger.name) & F.col("reason").isNull())
+    return mine.select(*keep, F.lit(None).cast(L.BIG_ID).alias("id"), *[F.col(f"{ledger.name}.{c}").alias(c) for c in ledger.columns])

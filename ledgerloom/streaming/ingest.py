@@ -71,9 +71,10 @@ OUTPUTS = (L.BALANCE.name, L.ORDER.name, L.DEAL.name, "statement_rejects")
 def fan_out_batch(root: str, write: Callable[[DataFrame, str, int], None] | None = None):
     """A foreachBatch function: parse the batch once, write three ledgers and the rejects.
 
-    The tokenized statements are cached for the four writes and released
-    after; any failed write raises and stops the query before the batch's
-    offsets are committed, so the batch is retried as a whole.
+    One pass types every statement for its ledger and finds its reject reason;
+    that result is cached for the four writes and released after. Any failed
+    write raises and stops the query before the batch's offsets are
+    committed, so the batch is retried as a whole.
     """
 
     def default_write(rows: DataFrame, name: str, batch_id: int) -> None:
@@ -82,19 +83,20 @@ def fan_out_batch(root: str, write: Callable[[DataFrame, str, int], None] | None
     writer = write or default_write
 
     def run(batch: DataFrame, batch_id: int) -> None:
+        keep = [*S.POSITION, "timestamp", "stmt_idx", "text"]
         tokenized = S.tokenized_statements(S.spread(batch), keep=[*S.POSITION, "timestamp"], with_text=True)
-        # Keep the whole message only beside statements that will be rejects.
-        rejected = parse.statement_reason(tokenized).isNotNull()
-        tokenized = tokenized.withColumn("text", F.when(rejected, F.col("text"))).persist()
+        parsed = parse.parse_all(tokenized, keep)
+        # Keep the whole message only beside statements that are rejects.
+        parsed = parsed.withColumn("text", F.when(F.col("reason").isNotNull(), F.col("text"))).persist()
         try:
             for ledger in L.LEDGERS:
-                writer(parse.ledger_rows(tokenized, ledger, [*S.POSITION, "stmt_idx"]), ledger.name, batch_id)
-            rejects = parse.rejects(tokenized, keep=[*S.POSITION, "text", "stmt_idx"]).select(
+                writer(parse.rows_of(parsed, ledger, [*S.POSITION, "stmt_idx"]), ledger.name, batch_id)
+            rejects = parsed.where(F.col("reason").isNotNull()).select(
                 *S.POSITION, F.col("text").alias("value"), F.col("stmt_idx").cast("int"), "ledger", "reason"
             )
             writer(rejects, "statement_rejects", batch_id)
         finally:
-            tokenized.unpersist()
+            parsed.unpersist()
 
     return run
 
