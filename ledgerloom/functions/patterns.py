@@ -59,8 +59,5 @@ UNESCAPE = r"\\(['\"\\])|'(')"
 # A JSON-like detail: from the first "{" to the last "}".
 BRACES = r"(?s)\A[^{]*+(\{.*\})"
 
-# A plain integer, for 32-bit codes and the big-integer ids.
-INTEGER = r"\A[+-]?\d+\z"
-
 # Characters trimmed around each tuple value.
 TRIM_CHARS = " \t\r\n"

@@ -41,11 +41,6 @@ def statement_texts(sql: Column) -> Column:
     return F.regexp_extract_all(sql, F.lit(P.STATEMENT), 1)
 
 
-def ledger_of(stmt: Column) -> Column:
-    """The ledger a statement feeds, or null when its table routes nowhere."""
-    return F.nullif(ledger_label(stmt), F.lit(""))
-
-
 def ledger_label(stmt: Column) -> Column:
     """The ledger a statement feeds, or "" when its table routes nowhere (one regex pass)."""
     return F.regexp_extract(stmt, P.ROUTE, 1)

@@ -6,7 +6,6 @@ All messages here are made up for the test.
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from ledgerloom import ledgers as L
 from ledgerloom.plans import ingest
