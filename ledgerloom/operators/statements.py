@@ -153,6 +153,38 @@ def split_fields(records: DataFrame, keep: Sequence[str] = POSITION) -> DataFram
     )
 
 
+def every_record_statements(records: DataFrame, keep: Sequence[str] = POSITION, with_text: bool = False) -> DataFrame:
+    """Every record with its statements, for counting what the gate and the parser do.
+
+    A record keeps at least one row (``stmt_idx`` null when it has no
+    statement); ``empty`` and ``passed`` describe the record; routed
+    statements carry ``tuple`` and ``fields`` as in ``tokenized_statements``.
+    """
+    extra = ["text"] if with_text else []
+    text = F.col("text")
+    flags = _decoded(records, keep, with_text).select(
+        *keep,
+        "text",
+        (text.isNull() | (F.length(text) == 0)).alias("empty"),
+        F.coalesce((F.length(text) > 0) & passes_gate(text), F.lit(False)).alias("passed"),
+    )
+    routed = F.transform(
+        F.when(F.col("passed"), statement_texts(sql_text(text))),
+        lambda s: F.struct(s.alias("stmt"), ledger_label(s).alias("ledger")),
+    )
+    labelled = F.transform(
+        routed,
+        lambda r: F.struct(
+            F.nullif(r["ledger"], F.lit("")).alias("ledger"),
+            F.when(r["ledger"] != "", tuple_body(r["stmt"])).alias("tuple"),
+        ),
+    )
+    rows = flags.select(
+        *keep, *extra, "empty", "passed", F.posexplode_outer(labelled).alias("stmt_idx", "s")
+    ).select(*keep, *extra, "empty", "passed", "stmt_idx", F.col("s.ledger").alias("ledger"), F.col("s.tuple").alias("tuple"))
+    return rows.withColumn("fields", F.when(F.col("tuple").isNotNull(), split_values(F.col("tuple"))))
+
+
 def tokenized_statements(records: DataFrame, keep: Sequence[str] = POSITION, with_text: bool = False) -> DataFrame:
     """Routed statements with ``tuple`` (null for no_tuple) and trimmed ``fields``.
 

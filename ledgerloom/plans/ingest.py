@@ -154,57 +154,27 @@ def unknown_table_inserts(spark: SparkSession, folder: str) -> DataFrame:
 def gate_counts(records: DataFrame) -> DataFrame:
     """Per topic and UTC hour: records seen, empty, gated, and what their statements gave.
 
-    One pass: every record keeps one row (posexplode_outer), each statement row
-    is classified once, and a single aggregation counts all outcomes, so a
-    silent gate loss shows as ``seen - empty - passed`` next to the ingest.
+    One pass: every record keeps one row, each statement row is classified
+    once, and a single aggregation counts all outcomes, so a silent gate loss
+    shows as ``seen - empty - passed`` next to the ingest.
     """
-    text = S.decoded_text(F.col("value"))
-    base = records.select(
-        "topic",
-        timestamp_hour(F.col("timestamp")).alias("hour"),
-        text.alias("text"),
-    ).select(
-        "topic",
-        "hour",
-        (F.col("text").isNull() | (F.length("text") == 0)).alias("empty"),
-        F.coalesce(S.passes_gate(F.col("text")), F.lit(False)).alias("passed"),
-        "text",
-    )
-    routed = F.transform(
-        S.statement_texts(S.sql_text(F.col("text"))),
-        lambda s: F.struct(s.alias("stmt"), S.ledger_label(s).alias("ledger")),
-    )
-    labelled = F.transform(
-        routed,
-        lambda r: F.struct(
-            F.nullif(r["ledger"], F.lit("")).alias("ledger"),
-            F.when(r["ledger"] != "", S.tuple_body(r["stmt"])).alias("tuple"),
-        ),
-    )
-    stmts = base.select(
-        "topic", "hour", "empty", "passed",
-        F.posexplode_outer(F.when(F.col("passed"), labelled)).alias("stmt_idx", "s"),
-    ).select(
-        "topic", "hour", "empty", "passed", "stmt_idx",
-        F.col("s.ledger").alias("ledger"), F.col("s.tuple").alias("tuple"),
-    )
-    tokenized = stmts.withColumn(
-        "fields", F.when(F.col("tuple").isNotNull(), S.split_values(F.col("tuple")))
-    )
-    outcome = tokenized.select(
-        "topic", "hour", "empty", "passed", "ledger",
-        (F.col("stmt_idx").isNull() | (F.col("stmt_idx") == 0)).alias("first"),
-        parse.statement_reason(tokenized).alias("reason"),
-    )
+    rows = S.every_record_statements(records.withColumn("hour", timestamp_hour(F.col("timestamp"))), keep=["topic", "hour"])
+    outcome = rows.select("topic", "hour", "empty", "passed", "stmt_idx", "ledger", parse.statement_reason(rows).alias("reason"))
+    return count_outcomes(outcome)
+
+
+def count_outcomes(rows: DataFrame) -> DataFrame:
+    """Gate and parse counts from one row per statement (or per record without statements)."""
+    first = F.col("stmt_idx").isNull() | (F.col("stmt_idx") == 0)
     ok = F.col("ledger").isNotNull() & F.col("reason").isNull()
 
     def count_if(cond):
         return F.sum(F.when(cond, 1).otherwise(0)).cast("long")
 
-    return outcome.groupBy("topic", "hour").agg(
-        count_if(F.col("first")).alias("seen"),
-        count_if(F.col("first") & F.col("empty")).alias("empty"),
-        count_if(F.col("first") & F.col("passed")).alias("passed"),
+    return rows.groupBy("topic", "hour").agg(
+        count_if(first).alias("seen"),
+        count_if(first & F.col("empty")).alias("empty"),
+        count_if(first & F.col("passed")).alias("passed"),
         count_if(ok & (F.col("ledger") == L.BALANCE.name)).alias("balance_rows"),
         count_if(ok & (F.col("ledger") == L.ORDER.name)).alias("order_rows"),
         count_if(ok & (F.col("ledger") == L.DEAL.name)).alias("deal_rows"),

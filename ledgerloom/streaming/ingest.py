@@ -18,7 +18,8 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerloom import ledgers as L
 from ledgerloom.operators import parse
 from ledgerloom.operators import statements as S
-from ledgerloom.plans.ingest import exactly_once_balance, ledger_from_records, positioned_ledger
+from ledgerloom.functions.timecols import timestamp_hour
+from ledgerloom.plans.ingest import count_outcomes, exactly_once_balance, ledger_from_records, positioned_ledger
 from ledgerloom.plans.positions import KEY as BALANCE_KEY
 from ledgerloom.plans.positions import log_candidates, merge_latest, table_candidates
 from ledgerloom.sinks import batches
@@ -65,16 +66,19 @@ def balance_stream_to(spark: SparkSession, source: DataFrame, sink: str, checkpo
 # ---------------------------------------------------------------- fan-out
 
 
-OUTPUTS = (L.BALANCE.name, L.ORDER.name, L.DEAL.name, "statement_rejects")
+OUTPUTS = (L.BALANCE.name, L.ORDER.name, L.DEAL.name, "statement_rejects", "ingest_gate_counts")
 
 
 def fan_out_batch(root: str, write: Callable[[DataFrame, str, int], None] | None = None):
-    """A foreachBatch function: parse the batch once, write three ledgers and the rejects.
-
-    One pass types every statement for its ledger and finds its reject reason;
-    that result is cached for the four writes and released after. Any failed
-    write raises and stops the query before the batch's offsets are
-    committed, so the batch is retried as a whole.
+    """A foreachBatch function: parse the batch once, write three ledgers, the rejects and gate counts.
+
+    One pass types every statement for its ledger and finds its reject reason,
+    keeping one row for records without statements; that result is cached for
+    the five writes and released after. The gate counts (records seen, empty,
+    gated, rows and rejects per topic and hour) come from the same cache, so
+    silent gate losses show beside every batch. Any failed write raises and
+    stops the query before the batch's offsets are committed, so the batch is
+    retried as a whole.
     """
 
     def default_write(rows: DataFrame, name: str, batch_id: int) -> None:
@@ -83,9 +87,10 @@ def fan_out_batch(root: str, write: Callable[[DataFrame, str, int], None] | None
     writer = write or default_write
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        keep = [*S.POSITION, "timestamp", "stmt_idx", "text"]
-        tokenized = S.tokenized_statements(S.spread(batch), keep=[*S.POSITION, "timestamp"], with_text=True)
-        parsed = parse.parse_all(tokenized, keep)
+        records = S.spread(batch).withColumn("hour", timestamp_hour(F.col("timestamp")))
+        keep = [*S.POSITION, "hour"]
+        statements = S.every_record_statements(records, keep=keep, with_text=True)
+        parsed = parse.parse_all(statements, [*keep, "text", "empty", "passed", "stmt_idx"])
         # Keep the whole message only beside statements that are rejects.
         parsed = parsed.withColumn("text", F.when(F.col("reason").isNotNull(), F.col("text"))).persist()
         try:
@@ -95,6 +100,7 @@ def fan_out_batch(root: str, write: Callable[[DataFrame, str, int], None] | None
                 *S.POSITION, F.col("text").alias("value"), F.col("stmt_idx").cast("int"), "ledger", "reason"
             )
             writer(rejects, "statement_rejects", batch_id)
+            writer(count_outcomes(parsed), "ingest_gate_counts", batch_id)
         finally:
             parsed.unpersist()
 
@@ -106,6 +112,13 @@ def start_fan_out(source: DataFrame, root: str, checkpoint: str, bounded: bool =
     return _finish(_trigger(writer, bounded).start(), bounded)
 
 
+def read_gate_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Gate counts over every batch written so far, per topic and hour."""
+    per_batch = batches.read_batches(spark, f"{root}/ingest_gate_counts")
+    counts = ["seen", "empty", "passed", "balance_rows", "order_rows", "deal_rows", "rejects"]
+    return per_batch.groupBy("topic", "hour").agg(*[F.sum(c).cast("long").alias(c) for c in counts])
+
+
 def written_counts(spark: SparkSession, root: str, names=OUTPUTS[:3]) -> DataFrame:
     """Rows written per output, one row per name even when nothing was written."""
     counts = None

@@ -113,3 +113,11 @@ def test_replayed_attempt_is_read_once(spark, scratch):
     assert batches.read_batches(spark, f"{scratch}/t").count() == 3
     assert batches.read_latest(spark, f"{scratch}/t").count() == 1
     assert batches.read_latest(spark, f"{scratch}/t", before=1).count() == 2
+
+
+def test_fan_out_reports_gate_counts(spark, odd, scratch):
+    _split_source(spark, odd, f"{scratch}/src")
+    SI.start_fan_out(dump_stream(spark, f"{scratch}/src", max_files_per_trigger=1), f"{scratch}/out", f"{scratch}/ck", bounded=True)
+    got = SI.read_gate_counts(spark, f"{scratch}/out").select("topic", F.unix_micros("hour"), "seen", "empty", "passed", "balance_rows", "order_rows", "deal_rows", "rejects")
+    want = ingest.ingest_gate_counts(spark, odd).select("topic", F.unix_micros("hour"), "seen", "empty", "passed", "balance_rows", "order_rows", "deal_rows", "rejects")
+    assert _ms(got) == _ms(want)
