@@ -7,17 +7,21 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerloom import ledgers as L
 from ledgerloom.operators import parse
 from ledgerloom.operators import statements as S
+from ledgerloom.plans.ingest import balance_ledger_from_log, engine_log
 from ledgerloom.session import work_folder
 from ledgerloom.sinks.archive import read_message_archive, write_message_archive
 from ledgerloom.sources.archive import scan_segments
 from ledgerloom.sources.tables import read_table
-from ledgerloom.sources.topic import engine_log
 
 LINE_KEYS = ["archive_file", "line_no"]
 
 
 def engine_log_archive(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the decoded log as a Snappy text archive and return the archive read back."""
+    """Write the decoded log as a Snappy text archive and return the archive read back.
+
+    The log is spread over the cores first when it arrives in few splits, so
+    the archive has at least one part per core as well as bounded parts.
+    """
     root = work_folder(spark, "engine-log-archive")
     write_message_archive(engine_log(spark, folder), root)
     return read_message_archive(spark, root)
@@ -51,7 +55,5 @@ def deal_ledger_from_archive(spark: SparkSession, folder: str) -> DataFrame:
 
 def union_records(spark: SparkSession, folder: str) -> DataFrame:
     """One balance ledger from the archive and the live log; every row of both is kept."""
-    from ledgerloom.plans.ingest import balance_ledger_from_log
-
     archived = balance_ledger_from_archive(spark, folder)
     return balance_ledger_from_log(spark, folder).unionByName(archived)
