@@ -58,11 +58,12 @@ def split_values(body: Column) -> Column:
 
 
 def spread(records: DataFrame) -> DataFrame:
-    """Round-robin the records over the cluster when the source has fewer splits than cores.
+    """Round-robin the records over the cluster when the source has few splits.
 
     Parsing is CPU-bound per record. A large log arrives in many splits and is
-    left as it is; a source with few splits (one Parquet row group, one
-    compressed file) would otherwise leave all but a few cores idle.
+    left as it is; a source with fewer splits than half the cores (one Parquet
+    row group, a few compressed files) would otherwise leave most cores idle,
+    which costs more than moving its records once.
     """
     if records.isStreaming:
         return records
@@ -72,7 +73,7 @@ def spread(records: DataFrame) -> DataFrame:
     except Exception:
         # Sessions without RDD access (Spark Connect) keep the source's own splits.
         return records
-    return records if splits >= cores else records.repartition(cores)
+    return records if 2 * splits >= cores else records.repartition(cores)
 
 
 def decode_payload(records: DataFrame, keep: Sequence[str] = POSITION) -> DataFrame:
