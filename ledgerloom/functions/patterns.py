@@ -38,6 +38,9 @@ STATEMENT = (
 # The ledger a statement feeds, by table-name prefix (suffixes such as _17 pass).
 ROUTE = r"(?s)\AINSERT\sINTO\s(balance_history|order_history|user_deal_history)(?=.(?:[^V]++|V(?!ALUES.))*+VALUES.)"
 
+# The shard suffix after a routed ledger name, e.g. "17" in balance_history_17.
+SHARD = r"(?s)\AINSERT\sINTO\s(?:balance_history|order_history|user_deal_history)_?([^\s(]*)"
+
 # The table name as written: up to the first white space or "(".
 TABLE_NAME = r"(?s)\AINSERT\sINTO\s([^\s(]+)"
 

@@ -139,6 +139,20 @@ def column_list_variants(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def table_shard_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Routed statements and records per ledger and table shard suffix ("" for the bare name).
+
+    Routing accepts any suffix after the ledger name, so a new or missing shard
+    shows here before it shows in the ledgers.
+    """
+    routed = S.route_statements(engine_log(spark, folder))
+    shard = F.regexp_extract("stmt", P.SHARD, 1)
+    per_record = routed.groupBy("ledger", shard.alias("shard"), *POSITION).agg(F.count(F.lit(1)).alias("n"))
+    return per_record.groupBy("ledger", "shard").agg(
+        F.sum("n").cast("long").alias("statements"), F.count(F.lit(1)).cast("long").alias("records")
+    )
+
+
 def unknown_table_inserts(spark: SparkSession, folder: str) -> DataFrame:
     stmts = S.labelled_statements(engine_log(spark, folder)).where(F.col("ledger").isNull())
     named = stmts.select(*POSITION, F.regexp_extract("stmt", P.TABLE_NAME, 1).alias("table_name"))
