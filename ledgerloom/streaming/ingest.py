@@ -136,7 +136,7 @@ def balance_positions_batch(root: str):
     """foreachBatch: the batch's balance rows keyed by source position, replay-safe."""
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        batches.write_attempt(exactly_once_balance(batch), root, batch_id)
+        batches.write_attempt(exactly_once_balance(S.spread(batch)), root, batch_id)
 
     return run
 
@@ -222,7 +222,7 @@ def snapshot_batch(spark: SparkSession, root: str, compact_every: int = COMPACT_
     """
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        updates = log_candidates(positioned_ledger(batch, L.BALANCE))
+        updates = log_candidates(positioned_ledger(S.spread(batch), L.BALANCE))
         batches.write_attempt(merge_latest(updates.limit(0), updates), f"{root}/delta", batch_id)
         if compact_every and (batch_id + 1) % compact_every == 0:
             batches.write_attempt(current_snapshot(spark, root), f"{root}/base", batch_id)
