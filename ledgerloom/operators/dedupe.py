@@ -33,7 +33,13 @@ def first_by_id(df: DataFrame, keys: Sequence[str], id_col: str = "id") -> DataF
 DEAL_REQUIRED = ["deal_id", "market", "time", "price", "amount"]
 
 
-def one_row_per_deal(deals: DataFrame) -> DataFrame:
-    """Deals of the user_deal_history table, each deal_id once with its smallest-id row."""
+def one_row_per_deal(deals: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Deals of the user_deal_history table, each deal_id once with its smallest-id row.
+
+    ``columns`` names the values the caller needs; only those (and the columns
+    that decide usability) are carried into the pick, so the scan reads no more.
+    """
     usable = deals.where(F.expr(" AND ".join(f"{c} IS NOT NULL" for c in DEAL_REQUIRED)))
+    if columns is not None:
+        usable = usable.select("id", *dict.fromkeys([*DEAL_REQUIRED, *columns]))
     return first_by_id(usable, ["deal_id"])

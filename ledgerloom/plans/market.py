@@ -16,8 +16,8 @@ from ledgerloom.operators.dedupe import distinct_content, one_row_per_deal
 from ledgerloom.sources.tables import read_table
 
 
-def _deals(spark: SparkSession, folder: str) -> DataFrame:
-    return one_row_per_deal(read_table(spark, folder, "user_deal_history"))
+def _deals(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    return one_row_per_deal(read_table(spark, folder, "user_deal_history"), list(columns))
 
 
 DEALS_SQL = """
@@ -39,7 +39,7 @@ def volume_by_market_day(deals: DataFrame) -> DataFrame:
 
 
 def market_volume_daily(spark: SparkSession, folder: str) -> DataFrame:
-    return volume_by_market_day(_deals(spark, folder))
+    return volume_by_market_day(_deals(spark, folder, "deal"))
 
 
 MARKET_VOLUME_DAILY_SQL = DEALS_SQL + """
@@ -194,7 +194,7 @@ def quote_share_by_day_platform(deals: DataFrame) -> DataFrame:
 
 
 def platform_share_daily(spark: SparkSession, folder: str) -> DataFrame:
-    return quote_share_by_day_platform(_deals(spark, folder))
+    return quote_share_by_day_platform(_deals(spark, folder, "platform", "deal"))
 
 
 PLATFORM_SHARE_DAILY_SQL = DEALS_SQL + """,

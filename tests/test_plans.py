@@ -36,8 +36,10 @@ def test_field_split_runs_once(spark, sf001):
 
 
 def test_scan_reads_only_needed_columns(spark, sf001):
-    plan = _plan(market.market_volume_daily(spark, sf001))
-    assert "ReadSchema: struct<id:bigint,time:double,market:string,deal_id:decimal(38,0),price:decimal(38,18),amount:decimal(38,18),deal:decimal(38,18)>" in plan or "order_id" not in plan.split("ReadSchema")[1].split("\n")[0]
+    df = market.market_volume_daily(spark, sf001)
+    leaves = df._jdf.queryExecution().sparkPlan().collectLeaves()
+    read = {tuple(leaves.apply(i).requiredSchema().fieldNames()) for i in range(leaves.size())}
+    assert read == {("id", "time", "market", "deal_id", "price", "amount", "deal")}
 
 
 def test_replay_window_pushes_filters(spark, sf001):
