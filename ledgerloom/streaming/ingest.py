@@ -30,6 +30,12 @@ LIVE_TRIGGER = "10 seconds"
 POSITION_KEY = ["topic", "partition", "offset", "stmt_idx"]
 
 
+def spread_stream(records: DataFrame, partitions: int | None) -> DataFrame:
+    """Spread each micro-batch of a source that yields few partitions (one dump file, a
+    topic with few partitions) over ``partitions`` tasks before parsing."""
+    return records.repartition(partitions) if partitions else records
+
+
 def _trigger(writer, bounded: bool):
     return writer.trigger(availableNow=True) if bounded else writer.trigger(processingTime=LIVE_TRIGGER)
 
