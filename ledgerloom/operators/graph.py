@@ -1,12 +1,15 @@
-"""Connected components of an edge list, as iterated DataFrame joins.
-
-Each round takes, for every node, the smallest label among itself and its
-neighbours, then jumps each label to its own label (pointer jumping), which
-shortens chains quickly, so rounds grow with the logarithm of the component
-diameter in practice. Labels are checkpointed every round to cut lineage,
-into the shared folder the session names in ``spark.checkpoint.dir``. The
-per-node minimum is an aggregation (combined map-side); a node with very many
-neighbours is a skewed join key that adaptive execution splits.
+"""Connected components of an edge list, by alternating star contractions.
+
+Two steps repeat until the edges form stars around the smallest node of each
+component (Kiveris et al., "Connected Components in MapReduce and Beyond",
+2014). The large-star step links every larger neighbour of a node to the
+smallest node near it; the small-star step does the same for the smaller
+neighbours. Few rounds are needed, also on long chains, and the loop ends only
+when every node hangs on exactly one root.
+
+Per-node minima are aggregations, combined before the shuffle. A node with very
+many neighbours is a skewed join key, which adaptive execution splits. Each
+round's edges are written to the shared folder to cut the lineage.
 """
 
 from __future__ import annotations
@@ -14,30 +17,40 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.session import ensure_checkpoint_root
-
-
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 64) -> DataFrame:
-    """(node, component) with component the smallest node id of the node's component."""
-    spark = edges.sparkSession
-    ensure_checkpoint_root(spark)
-    pairs = edges.where(F.col(src).isNotNull() & F.col(dst).isNotNull() & (F.col(src) != F.col(dst))).select(
-        F.least(src, dst).alias("a"), F.greatest(src, dst).alias("b")
-    ).distinct()
-    both = pairs.select(F.col("a").alias("node"), F.col("b").alias("nbr")).unionByName(
-        pairs.select(F.col("b").alias("node"), F.col("a").alias("nbr"))
-    ).checkpoint()
-    labels = both.groupBy("node").agg(F.least(F.min("nbr"), F.first("node")).alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        nbr_labels = both.join(labels.select(F.col("node").alias("nbr"), F.col("label").alias("nl")), "nbr")
-        best = nbr_labels.groupBy("node").agg(F.min("nl").alias("m"))
-        stepped = labels.join(best, "node").select("node", F.least("label", "m").alias("label"))
-        parent = stepped.select(F.col("node").alias("label"), F.col("label").alias("grand"))
-        jumped = stepped.join(parent, "label", "left").select(
-            "node", F.least("label", F.coalesce("grand", "label")).alias("label")
-        ).checkpoint()
-        changed = jumped.alias("n").join(labels.alias("o"), "node").where(F.col("n.label") != F.col("o.label")).limit(1).count()
-        labels = jumped
-        if changed == 0:
-            break
-    return labels.select("node", F.col("label").alias("component"))
+from ledgerloom.session import materialize
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    """Link each node to the smallest neighbour of its smaller end."""
+    both = links.unionByName(links.select(F.col("root").alias("node"), F.col("node").alias("root")))
+    nearest = both.groupBy(F.col("node").alias("root")).agg(F.least(F.min("root"), F.first("node")).alias("best"))
+    return links.join(nearest, "root").select("node", F.col("best").alias("root")).distinct()
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    """Link each node and its smaller neighbours to the smallest of them."""
+    nearest = links.groupBy("node").agg(F.min("root").alias("best"))
+    moved = links.join(nearest, "node").where("root != best").select(F.col("root").alias("node"), F.col("best").alias("root"))
+    return nearest.select("node", F.col("best").alias("root")).unionByName(moved).distinct()
+
+
+def _all_stars(links: DataFrame) -> bool:
+    """Whether every node has one root and no root hangs on another node."""
+    ends = links.select(F.col("node").alias("end"), F.lit(1).alias("as_node"), F.lit(0).alias("as_root")).unionByName(
+        links.select(F.col("root").alias("end"), F.lit(0).alias("as_node"), F.lit(1).alias("as_root"))
+    )
+    mixed = ends.groupBy("end").agg((F.sum("as_node") + F.max("as_root")).alias("roles")).where("roles > 1")
+    return mixed.isEmpty()
+
+
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+    """(node, component) with component the smallest node id of the node's component.
+
+    Edges with a null end and edges from a node to itself link nothing and are left out.
+    """
+    links = edges.where(F.col(src) != F.col(dst)).select(F.greatest(src, dst).alias("node"), F.least(src, dst).alias("root"))
+    stars = materialize(links.distinct(), "links")
+    while not _all_stars(stars):
+        stars = materialize(_small_star(_large_star(stars)), "links")
+    roots = stars.select(F.col("root").alias("node"), "root").distinct()
+    return stars.unionByName(roots).select("node", F.col("root").alias("component"))

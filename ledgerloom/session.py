@@ -7,9 +7,11 @@ cluster names in ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 TUNING = {
     "spark.sql.adaptive.enabled": "true",
@@ -35,29 +37,37 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None, extra:
     return spark
 
 
-def checkpoint_root(spark: SparkSession) -> str | None:
-    """The shared folder named by ``spark.checkpoint.dir``, if the session sets one."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    return root.rstrip("/") if root else None
-
-
-def ensure_checkpoint_root(spark: SparkSession) -> str:
-    """The shared job folder; when the session names none, one under the table warehouse.
+def shared_folder(spark: SparkSession) -> str:
+    """The folder all machines share, named by ``spark.checkpoint.dir``.
 
-    The warehouse is where the session already keeps its managed tables, so on
-    a cluster it is shared storage, never one machine's scratch space.
+    A session on one machine that names none gets a temporary folder, since its
+    tasks all see the same disk. On a cluster a missing setting is an error: a
+    local folder there would scatter a job's state over the machines.
     """
-    root = checkpoint_root(spark)
-    if root is None:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
-        root = f"{warehouse}/_ledgerloom_work"
-        spark.sparkContext.setCheckpointDir(root)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not root:
+        master = spark.sparkContext.master
+        if not re.fullmatch(r"local(\[[^\]]*\])?", master):
+            raise ValueError(f"set spark.checkpoint.dir to a folder that every machine of {master} shares")
+        root = tempfile.mkdtemp(prefix="ledgerloom-")
         spark.conf.set("spark.checkpoint.dir", root)
-    return root
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
+    return root.rstrip("/")
 
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder under the shared job folder for one run of a job."""
-    return f"{ensure_checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+    """A fresh folder under the shared folder for one run of a job."""
+    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame, purpose: str) -> DataFrame:
+    """The rows of ``df``, written once to the shared folder and read back.
+
+    Cuts the lineage, so a lost executor costs a reread and not a recomputation,
+    and several readers share one pass over the input. The folder stays until
+    whoever owns the shared folder clears it.
+    """
+    path = f"{work_folder(df.sparkSession, purpose)}/rows"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

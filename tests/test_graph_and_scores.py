@@ -6,6 +6,7 @@ from decimal import Decimal
 
 import pandas as pd
 
+from ledgerloom.operators import graph
 from ledgerloom.operators.graph import connected_components
 from ledgerloom.plans import behaviour, integrity
 
@@ -45,6 +46,22 @@ def test_components_of_a_long_chain(spark):
     assert got == {**{i: 0 for i in range(200)}, 500: 500, 501: 500}
 
 
+def test_a_chain_in_alternating_order_is_one_component_in_few_rounds(spark, monkeypatch):
+    rounds = []
+    written = graph.materialize
+    monkeypatch.setattr(graph, "materialize", lambda df, purpose: rounds.append(purpose) or written(df, purpose))
+    order = [*range(0, 1000, 2), *range(999, 0, -2)]
+    df = spark.createDataFrame(list(zip(order, order[1:])), "src int, dst int")
+    got = {r.node: r.component for r in connected_components(df).collect()}
+    assert got == dict.fromkeys(range(1000), 0)
+    assert len(rounds) <= 12
+
+
+def test_null_ends_and_self_links_join_nothing(spark):
+    df = spark.createDataFrame([(None, 1), (2, None), (3, 3), (5, 4), (4, 5)], "src int, dst int")
+    assert {(r.node, r.component) for r in connected_components(df).collect()} == {(4, 4), (5, 4)}
+
+
 def test_behaviour_features_match_pandas(spark, odd):
     d = pd.read_parquet(f"{odd}/user_deal_history.parquet").drop(columns=["id"]).drop_duplicates()
     d = d[d.user_id.notna() & d.time.notna()]
