@@ -17,8 +17,7 @@ from __future__ import annotations
 import json
 import os
 import re
-from collections.abc import Iterable
-from functools import lru_cache
+from collections.abc import Callable, Iterable
 from itertools import chain
 
 import ahocorasick
@@ -28,12 +27,16 @@ import regex
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers.pre_tokenizers import ByteLevel
 
 from ledgerloom.sources.tables import read_table
 
 #: Words as byte-level vocabularies cut them.
-WORD = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+WORD = regex.compile(r"'(?:[sdmt]|ll|ve|re)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 VOCABULARY = "byte_bpe_50k.json"
+#: Letters of alphabets that Unicode has left alone for long. Over these ``WORD`` cuts as the vocabulary's own library
+#: does; whether newer characters are letters depends on the Unicode version, so that library cuts them itself.
+SETTLED = re.compile(r"[\x00-\u052F\u1E00-\u206F\u20A0-\u20BF\u3000-\u30FF\u4E00-\u9FA5\uAC00-\uD7A3]*")
 NEVER = 1 << 62
 
 
@@ -44,6 +47,25 @@ def byte_letters() -> list[str]:
     return [chr(b) if b in printable else chr(256 + others.index(b)) for b in range(256)]
 
 
+def cut_words(text: str) -> list[str]:
+    if SETTLED.fullmatch(text):
+        return WORD.findall(text)
+    return [text[a:b] for _, (a, b) in ByteLevel(add_prefix_space=False).pre_tokenize_str(text)]
+
+
+class _Known(dict):
+    """Answers of ``find`` by question, forgotten all at once when there are ``limit``, so that memory stays bounded."""
+
+    def __init__(self, find: Callable, limit: int):
+        self.find, self.limit = find, limit
+
+    def __missing__(self, question):
+        if len(self) >= self.limit:
+            self.clear()
+        self[question] = answer = self.find(question)
+        return answer
+
+
 class BytePairs:
     """A byte-level vocabulary in the JSON format of the ``tokenizers`` library."""
 
@@ -52,7 +74,6 @@ class BytePairs:
         told = json.loads(description)
         vocab = told["model"]["vocab"]
         letters = byte_letters()
-        self.letters = dict(enumerate(letters))
         self.ranks: dict[tuple[int, int], int] = {}
         self.made = {vocab[c]: -1 for c in letters}
         #: Parts of each token that touch its right and its left end, from one byte to the whole.
@@ -68,18 +89,17 @@ class BytePairs:
             self.right[whole], self.left[whole] = (*self.right[right], whole), (*self.left[left], whole)
             if self.first_merge(left, right) == rank:
                 reached[a + b] = whole
+        byte_of = {c: b for b, c in enumerate(letters)}
+        self.bytes = {i: bytes(map(byte_of.__getitem__, token)) for token, i in vocab.items() if i in self.made}
         self.suffixes = ahocorasick.Automaton()
-        for token, i in reached.items():
-            self.suffixes.add_word(token, (i, len(token)))
+        for i in reached.values():
+            self.suffixes.add_word(self.bytes[i].decode("latin-1"), (i, len(self.bytes[i])))
         self.suffixes.make_automaton()
-        self.length = {i: len(token) for token, i in reached.items()}
         self.added = {t["content"]: t["id"] for t in told["added_tokens"]}
         self.cut = re.compile("(" + "|".join(map(re.escape, sorted(self.added, key=len, reverse=True)) or "(?!)") + ")")
-        byte_of = {c: b for b, c in enumerate(letters)}
-        self.bytes = {i: bytes(map(byte_of.__getitem__, token)) for token, i in vocab.items() if i in self.made}
         self.bytes |= {i: token.encode() for token, i in self.added.items()}
-        self.keep_apart = lru_cache(1 << 18)(lambda a, b: self.first_merge(a, b) is None)
-        self.known_word = lru_cache(1 << 17)(self.word_ids)
+        self.keep_apart = _Known(lambda pair: self.first_merge(*pair) is None, 1 << 19)
+        self.known_words = _Known(self.word_ids, 1 << 18)
 
     def __reduce__(self):
         return BytePairs, (self.description,)
@@ -101,18 +121,18 @@ class BytePairs:
                 j += 1
 
     def word_ids(self, word: str) -> tuple[int, ...]:
-        text = "".join(map(self.letters.__getitem__, word.encode("utf-8", "replace")))
-        last = [-1] * (len(text) + 1)
+        text = word.encode("utf-8", "replace").decode("latin-1")
+        last = [-1] * len(text)  # the last token of the prefix that ends with each byte
+        keep_apart = self.keep_apart
         for end, (token, length) in self.suffixes.iter(text):
-            if last[end + 1] < 0:
-                before = end + 1 - length
-                if not before or self.keep_apart(last[before], token):
-                    last[end + 1] = token
-        ids, at = [], len(text)
-        while at:
+            if last[end] < 0 and (length > end or keep_apart[last[end - length], token]):
+                last[end] = token
+        ids, at = [], len(text) - 1
+        while at >= 0:
             ids.append(last[at])
-            at -= self.length[last[at]]
-        return tuple(reversed(ids))
+            at -= len(self.bytes[last[at]])
+        ids.reverse()
+        return tuple(ids)
 
     def encode(self, text: str | None) -> list[int]:
         """Token ids of a whole text; added tokens in it stand for themselves."""
@@ -121,8 +141,8 @@ class BytePairs:
             if i % 2:
                 ids.append(self.added[part])
             else:
-                words = regex.findall(WORD, part)
-                ids.extend(chain.from_iterable(self.known_word(w) if len(w) < 100 else self.word_ids(w) for w in words))
+                known = self.known_words
+                ids.extend(chain.from_iterable([known[w] if len(w) < 100 else self.word_ids(w) for w in cut_words(part)]))
         return ids
 
     def decode(self, ids: Iterable[int]) -> str:
