@@ -55,7 +55,11 @@ def _repeated_words(hashes: Column, window_words: int) -> Column:
 
 
 def with_statistics(docs: DataFrame) -> DataFrame:
-    """Each row of ``docs`` as the struct ``document``, with the base statistics of its text beside it."""
+    """Each row of ``docs`` as the struct ``document``, with the base statistics of its text beside it.
+
+    The statistics come out of a generator, which keeps a later filter on them from
+    being pushed below and computing them anew for every word.
+    """
     text = F.coalesce(F.col("document.text"), F.lit(""))
     trimmed = F.btrim(text, F.lit(BLANK_LETTERS))
     windows = F.when(
@@ -67,14 +71,13 @@ def with_statistics(docs: DataFrame) -> DataFrame:
         docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("document"))
         .select("document", F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, BLANKS)).alias("words"))
         .select("document", "words", windows.alias("windows"), lines.alias("lines"))
-        .select(
-            "document",
+        .select("document", F.inline(F.array(F.struct(
             F.size("words").cast("long").alias("n_words"),
             F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
             F.length(F.regexp_replace(text, f"[^{SYMBOLS}]+", "")).cast("long").alias("n_symbols"),
             (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
             _repeated_words(F.col("windows"), WINDOW_WORDS).cast("long").alias("n_repeat_words"),
-        )
+        ))))
         .withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")))
     )
 
