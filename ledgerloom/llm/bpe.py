@@ -76,8 +76,9 @@ class BytePairs:
         letters = byte_letters()
         self.ranks: dict[tuple[int, int], int] = {}
         self.made = {vocab[c]: -1 for c in letters}
-        #: Parts of each token that touch its right and its left end, from one byte to the whole.
-        self.right = {i: (i,) for i in self.made}
+        #: Parts of each token that touch its right and its left end, from one byte to the whole, with the rank of the
+        #: merge that takes each part up.
+        self.right = {i: ((i, NEVER),) for i in self.made}
         self.left = dict(self.right)
         reached = {c: vocab[c] for c in letters}
         for rank, pair in enumerate(told["model"]["merges"]):
@@ -86,7 +87,8 @@ class BytePairs:
             if whole in self.made or left not in self.made or right not in self.made:
                 raise ValueError(f"merge {rank} remakes a token or uses one that no earlier merge makes")
             self.ranks[left, right] = self.made[whole] = rank
-            self.right[whole], self.left[whole] = (*self.right[right], whole), (*self.left[left], whole)
+            self.right[whole] = (*self.right[right][:-1], (right, rank), (whole, NEVER))
+            self.left[whole] = (*self.left[left][:-1], (left, rank), (whole, NEVER))
             if self.first_merge(left, right) == rank:
                 reached[a + b] = whole
         byte_of = {c: b for b, c in enumerate(letters)}
@@ -98,27 +100,26 @@ class BytePairs:
         self.added = {t["content"]: t["id"] for t in told["added_tokens"]}
         self.cut = re.compile("(" + "|".join(map(re.escape, sorted(self.added, key=len, reverse=True)) or "(?!)") + ")")
         self.bytes |= {i: token.encode() for token, i in self.added.items()}
-        self.keep_apart = _Known(lambda pair: self.first_merge(*pair) is None, 1 << 19)
-        self.known_words = _Known(self.word_ids, 1 << 18)
+        self.keep_apart = _Known(lambda pair: self.first_merge(*pair) is None, 1 << 18)
+        self.known_words = _Known(self.word_ids, 1 << 17)
 
     def __reduce__(self):
         return BytePairs, (self.description,)
 
     def first_merge(self, a: int, b: int) -> int | None:
         """Rank of the first merge across the border of two neighbouring tokens, if there is one."""
-        ends, starts, i, j = self.right[a], self.left[b], 0, 0
+        ends, starts, ranks, i, j = self.right[a], self.left[b], self.ranks, 0, 0
         while True:
-            end_taken = self.made[ends[i + 1]] if i + 1 < len(ends) else NEVER
-            start_taken = self.made[starts[j + 1]] if j + 1 < len(starts) else NEVER
-            rank = self.ranks.get((ends[i], starts[j]), NEVER)
-            if rank < end_taken and rank <= start_taken:
+            (x, x_taken), (y, y_taken) = ends[i], starts[j]
+            rank = ranks.get((x, y), NEVER)
+            if rank < x_taken and rank <= y_taken:
                 return rank
-            if end_taken == start_taken == NEVER:
-                return None
-            if end_taken <= start_taken:
+            if x_taken > y_taken:
+                j += 1
+            elif x_taken < NEVER:
                 i += 1
             else:
-                j += 1
+                return None
 
     def word_ids(self, word: str) -> tuple[int, ...]:
         text = word.encode("utf-8", "replace").decode("latin-1")
@@ -180,13 +181,24 @@ def encoded(docs: DataFrame, vocabulary: Broadcast[BytePairs]) -> DataFrame:
     return docs.select("doc_id", encode(F.col("text"), vocabulary).alias("token_ids"))
 
 
+def round_trip(text: Column, vocabulary: Broadcast[BytePairs]) -> Column:
+    """``token_ids`` of each text and the text ``decoded`` from them, in one pass."""
+
+    @F.pandas_udf("token_ids array<int>, decoded string")
+    def both(texts: pd.Series) -> pd.DataFrame:
+        pairs = vocabulary.value
+        ids = [np.array(pairs.encode(t), dtype=np.int32) for t in texts]
+        return pd.DataFrame({"token_ids": ids, "decoded": [pairs.decode(x.tolist()) for x in ids]})
+
+    return both(text)
+
+
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Per document of the whole table: its token count, and digests of its ids and of the text decoded from them."""
-    vocabulary = read_vocabulary(spark)
-    rows = encoded(read_table(spark, folder, "documents"), vocabulary)
-    return rows.select("doc_id", "token_ids", decode(F.col("token_ids"), vocabulary).alias("decoded")).select(
+    docs = read_table(spark, folder, "documents")
+    return docs.select("doc_id", round_trip(F.col("text"), read_vocabulary(spark)).alias("coded")).select(
         "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join("token_ids", ","), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+        F.size("coded.token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("coded.token_ids", ","), 256).alias("ids_sha256"),
+        F.sha2("coded.decoded", 256).alias("decoded_sha256"),
     )

@@ -1,5 +1,6 @@
 """Token ids and decoded texts against the tokenizers library."""
 
+import hashlib
 import json
 import os
 import random
@@ -46,3 +47,14 @@ def test_a_vocabulary_must_list_merges_in_order():
         vocab = {c: i for i, c in enumerate(bpe.byte_letters())} | {"ab": 256, "abc": 257}
         merges = [["ab", "c"], ["a", "b"]]
         bpe.BytePairs(json.dumps({"added_tokens": [], "model": {"vocab": vocab, "merges": merges}}))
+
+
+def test_digests_of_the_whole_table_match_the_library(spark, library, data_root):
+    folder = os.path.join(data_root, "odd")
+    digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    got = {r.doc_id: tuple(r)[1:] for r in bpe.token_digests(spark, folder).collect()}
+    docs = spark.read.parquet(f"{folder}/documents.parquet").collect()
+    assert len(got) == len(docs)
+    for r in docs:
+        ids = library.encode(r.text or "", add_special_tokens=False).ids
+        assert got[r.doc_id] == (len(ids), digest(",".join(map(str, ids))), digest(library.decode(ids, skip_special_tokens=False)))
