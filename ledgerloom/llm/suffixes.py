@@ -116,3 +116,125 @@ def longest_matches(texts: list[bytes]) -> list[np.ndarray]:
 def _ranges(hit: np.ndarray) -> Iterator[tuple[int, int]]:
     edges = np.flatnonzero(np.diff(np.concatenate(([0], hit.astype(np.int8), [0]))))
     yield from zip(edges[::2].tolist(), edges[1::2].tolist())
+
+
+def text_segments(docs: DataFrame, span: int, inner: int) -> DataFrame:
+    """(doc_id, content, key, digest, first, last, loops) of every segment of every text, in bytes."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        columns = ["doc_id", "content", "key", "digest", "first", "last", "loops"]
+        for batch in batches:
+            rows = []
+            for doc, content, text in zip(batch["doc_id"], batch["content"], batch["text"]):
+                data = text.encode("utf-8", "replace")
+                rows += [(doc, content, key, xxh3_128_digest(data[a : b + span - 1]), a, b, loops) for key, a, b, loops in segments(data, span, inner)]
+            yield pd.DataFrame(rows, columns=columns).astype({"doc_id": "Int64"})
+
+    texts = docs.where("text IS NOT NULL").select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("content"), "text")
+    return texts.mapInPandas(run, "doc_id long, content long, key long, digest binary, first long, last long, loops boolean")
+
+
+def _contested_texts(docs: DataFrame, places: DataFrame, span: int) -> DataFrame:
+    """``places`` with the bytes of each segment, cut out of its document once."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for doc, content, text, found in zip(batch["doc_id"], batch["content"], batch["text"], batch["found"]):
+                data = text.encode("utf-8", "replace")
+                rows = [(doc, content, p["key"], p["again"], p["first"], p["last"], data[p["first"] : p["last"] + span - 1]) for p in found]
+                yield pd.DataFrame(rows, columns=["doc_id", "content", "key", "again", "first", "last", "bytes"]).astype({"doc_id": "Int64"})
+
+    per_text = places.groupBy(*KEY).agg(F.collect_list(F.struct("key", "again", "first", "last")).alias("found")).alias("p")
+    texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("content"), "text").alias("t")
+    same = F.col("t.doc_id").eqNullSafe(F.col("p.doc_id")) & (F.col("t.content") == F.col("p.content"))
+    rows = texts.join(per_text.hint("merge"), same).select("t.*", "p.found")
+    return rows.mapInPandas(run, "doc_id long, content long, key long, again boolean, first long, last long, bytes binary")
+
+
+def _indexed(span: int):
+    def run(shard: pd.DataFrame) -> pd.DataFrame:
+        rows = []
+        for at, (doc, content, first, longest) in enumerate(zip(shard["doc_id"], shard["content"], shard["first"], longest_matches(list(shard["bytes"])))):
+            rows += [(doc, content, first + a, first + b) for a, b in _ranges(longest >= span)]
+        return pd.DataFrame(rows, columns=["doc_id", "content", "first", "last"]).astype({"doc_id": "Int64"})
+
+    return run
+
+
+def _window_digests(span: int):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for doc, content, again, first, last, data in zip(*(batch[c] for c in ("doc_id", "content", "again", "first", "last", "bytes"))):
+                digests = [xxh3_128_digest(data[i : i + span]) for i in range(last - first)]
+                told = {"doc_id": doc, "content": content, "again": again, "first": range(first, last), "digest": digests}
+                yield pd.DataFrame(told).astype({"doc_id": "Int64"})
+
+    return run
+
+
+def repeated_windows(docs: DataFrame, span: int = SPAN, inner: int = INNER, shard_bytes: int = SHARD_BYTES) -> DataFrame:
+    """(doc_id, content, first, last): ranges of byte positions at which a string of ``span`` bytes starts that also starts elsewhere."""
+    found = materialize(text_segments(docs, span, inner), "segments")
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), *KEY, "first", "last")
+    kinds = found.groupBy("key", "digest").agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("place"), F.max("loops").alias("loops"))
+    kinds = materialize(kinds, "segment-kinds")
+    whole = found.join(kinds.where("n > 1").select("key", "digest"), ["key", "digest"], "left_semi").select(*KEY, "first", "last")
+
+    size = F.col("place.last") - F.col("place.first") + span
+    keys = kinds.groupBy("key").agg(F.count(F.lit(1)).alias("kinds"), F.max("loops").alias("loops"), F.sum(size).alias("bytes"), F.min("n").alias("least"))
+    keys = keys.where("(kinds > 1 OR loops) AND least = 1").select("key", "bytes")
+    places = kinds.join(keys, "key").select("place.*", "key", (F.col("n") > 1).alias("again"), (F.col("bytes") > shard_bytes).alias("large"))
+    places = materialize(places, "contested")
+    total = places.where("NOT large").agg(F.sum(F.col("last") - F.col("first") + span)).first()[0] or 0
+    shards = -(-total // shard_bytes) or 1
+
+    texts = materialize(_contested_texts(docs, places.where("NOT large"), span), "contested-texts")
+    shard = F.pmod(F.xxhash64("key"), F.lit(shards)).alias("shard")
+    indexed = texts.groupBy(shard).applyInPandas(_indexed(span), RANGE)
+
+    windows = _contested_texts(docs, places.where("large"), span).mapInPandas(_window_digests(span), "doc_id long, content long, again boolean, first long, digest binary")
+    windows = materialize(windows, "windows")
+    common = windows.groupBy("digest").agg(F.count(F.lit(1)).alias("n"), F.max("again").alias("again")).where("n > 1 OR again").select("digest")
+    counted = windows.join(common, "digest", "left_semi").select(*KEY, "first", (F.col("first") + 1).alias("last"))
+    return whole.unionByName(indexed).unionByName(counted)
+
+
+def without_repeated_strings(docs: DataFrame, span: int = SPAN, inner: int = INNER, shard_bytes: int = SHARD_BYTES) -> DataFrame:
+    """(doc_id, n_bytes, kept, removed) of every row of ``docs(doc_id, text, ...)``.
+
+    ``removed`` lists the byte ranges [start, end) covered by strings of ``span`` bytes that also start elsewhere, in
+    the same text or another; ``kept`` holds the other bytes. Null and empty texts keep nothing. Rows without a
+    doc_id take part like any other, a row given twice repeats itself, and other columns are ignored.
+    """
+    starts = repeated_windows(docs, span, inner, shard_bytes)
+    per_text = starts.groupBy(*KEY).agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias("starts")).alias("p")
+
+    @F.pandas_udf("n_bytes long, kept binary, removed array<struct<start:long,end:long>>")
+    def cut(texts: pd.Series, found: pd.Series) -> pd.DataFrame:
+        out = []
+        for text, ranges in zip(texts, found):
+            data, removed = (text or "").encode("utf-8", "replace"), []
+            for r in ranges if ranges is not None else ():
+                if removed and r["first"] <= removed[-1]["end"]:
+                    removed[-1]["end"] = max(removed[-1]["end"], r["last"] + span - 1)
+                else:
+                    removed.append({"start": r["first"], "end": r["last"] + span - 1})
+            edges = [0, *(x for r in removed for x in (r["start"], r["end"])), len(data)]
+            out.append((len(data), b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2])), removed))
+        return pd.DataFrame(out, columns=["n_bytes", "kept", "removed"])
+
+    rows = docs.select("doc_id", "text", F.xxhash64("text").alias("content")).alias("t")
+    same = F.col("t.doc_id").eqNullSafe(F.col("p.doc_id")) & (F.col("t.content") == F.col("p.content"))
+    return rows.join(per_text.hint("merge"), same, "left").select("t.doc_id", cut("t.text", "p.starts").alias("cut")).select("doc_id", "cut.*")
+
+
+def repeated_string_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document of the whole table: how many bytes repeat long strings, and a digest of the rest."""
+    rows = without_repeated_strings(read_table(spark, folder, "documents"))
+    return rows.select(
+        "doc_id",
+        "n_bytes",
+        F.aggregate("removed", F.lit(0).cast("long"), lambda n, r: n + r["end"] - r["start"]).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
