@@ -120,14 +120,11 @@ def judge(docs: DataFrame) -> DataFrame:
     verdict and count as one document; other columns pass through untouched.
     """
     depleted = materialize(depleted_documents(docs), "depleted")
-    document = F.col("r.document")
-    same = (
-        document["doc_id"].eqNullSafe(F.col("d.doc_id"))
-        & (F.xxhash64(document["source"]) == F.col("d.host"))
-        & (F.xxhash64(document["text"]) == F.col("d.content"))
-    )
-    judged = with_statistics(docs).alias("r").join(depleted.alias("d"), same, "left")
-    return judged.select("r.*", (~F.col("base_failed") & F.col("d.host").isNull()).alias("kept"))
+    document = F.col("document")
+    rows = with_statistics(docs).select("*", F.xxhash64(document["source"]).alias("host"), F.xxhash64(document["text"]).alias("content"))
+    same = document["doc_id"].eqNullSafe(F.col("d.doc_id")) & (F.col("r.host") == F.col("d.host")) & (F.col("r.content") == F.col("d.content"))
+    judged = rows.alias("r").join(depleted.alias("d"), same, "left")
+    return judged.select("r.*", (~F.col("base_failed") & F.col("d.host").isNull()).alias("kept")).drop("host", "content")
 
 
 def keep_good(docs: DataFrame) -> DataFrame:

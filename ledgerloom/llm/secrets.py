@@ -50,10 +50,13 @@ def _matches(kind: str) -> Column:
     return F.when(text.rlike(pattern), told).otherwise(F.array())
 
 
+def has_candidate() -> Column:
+    return F.coalesce(F.col("text").rlike("|".join(f"(?:{p})" for p, _, _ in KINDS.values())), F.lit(False))
+
+
 def candidates(docs: DataFrame) -> DataFrame:
     """(doc_id, content, owner, kind, start, end, value) of every match, in code points; ``value`` is a hash."""
-    texts = docs.where(F.col("text").rlike("|".join(f"(?:{p})" for p, _, _ in KINDS.values())))
-    found = texts.select("doc_id", F.xxhash64("text").alias("content"), F.col("source").alias("owner"), "text").select(
+    found = docs.where(has_candidate()).select("doc_id", F.xxhash64("text").alias("content"), F.col("source").alias("owner"), "text").select(
         *KEY, "owner", F.inline(F.flatten(F.array(*map(_matches, KINDS))))
     )
     in_order = Window.partitionBy(*KEY, "kind").orderBy("i")
@@ -76,10 +79,10 @@ def find_secrets(docs: DataFrame) -> DataFrame:
 
 def _beside(docs: DataFrame, per_document: DataFrame) -> DataFrame:
     """Each row of ``docs`` as ``r.document``, with what ``per_document`` holds for its doc_id and text, if anything."""
-    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("document")).alias("r")
-    document = F.col("r.document")
-    same = document["doc_id"].eqNullSafe(F.col("f.doc_id")) & (F.xxhash64(document["text"]) == F.col("f.content"))
-    return rows.join(per_document.alias("f"), same, "left")
+    document = F.struct(*[docs[c] for c in docs.columns]).alias("document")
+    rows = docs.select(document, docs["doc_id"].alias("id"), F.xxhash64(docs["text"]).alias("hash"))  # hashed first, the text itself need not move
+    same = F.col("r.id").eqNullSafe(F.col("f.doc_id")) & (F.col("r.hash") == F.col("f.content"))
+    return rows.alias("r").join(per_document.alias("f"), same, "left")
 
 
 def secret_report(docs: DataFrame) -> DataFrame:
@@ -96,10 +99,13 @@ def secret_report(docs: DataFrame) -> DataFrame:
 
 
 def mask_live(docs: DataFrame) -> DataFrame:
-    """``docs`` with every live secret replaced by a mask, copied examples left; ``n_chars`` follows the text."""
+    """``docs`` with every live secret replaced by a mask, copied examples left; ``n_chars`` follows the text.
+
+    Texts without a candidate pass straight through; only the others are joined with what was found in them.
+    """
     before = Window.partitionBy(*KEY).orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
     live = find_secrets(docs).where("live").withColumn("covered", F.coalesce(F.max("end").over(before), F.lit(0))).where("end > covered")
-    rows = _beside(docs, live.groupBy(*KEY).agg(F.sort_array(F.collect_list(F.struct("start", "end", "covered"))).alias("cuts")))
+    rows = _beside(docs.where(has_candidate()), live.groupBy(*KEY).agg(F.sort_array(F.collect_list(F.struct("start", "end", "covered"))).alias("cuts")))
     text, cuts = F.col("r.document.text"), F.col("f.cuts")
     pieces = F.transform(cuts, lambda c: F.when(
         c["start"] >= c["covered"], F.concat(F.substring(text, c["covered"] + 1, c["start"] - c["covered"]), F.lit(MASK))
@@ -108,7 +114,8 @@ def mask_live(docs: DataFrame) -> DataFrame:
     masked = F.when(cuts.isNull(), text).otherwise(F.concat(F.array_join(pieces, ""), rest))
     rows = rows.select("r.document", cuts.isNotNull().alias("cut"), masked.alias("masked"))
     new = {"text": F.col("masked"), "n_chars": F.when(F.col("cut"), F.length("masked")).otherwise(F.col("document")["n_chars"])}
-    return rows.select(*[(new[c] if c in new else F.col("document")[c]).cast(t).alias(c) for c, t in docs.dtypes])
+    masked_rows = rows.select(*[(new[c] if c in new else F.col("document")[c]).cast(t).alias(c) for c, t in docs.dtypes])
+    return docs.where(~has_candidate()).unionByName(masked_rows)
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:

@@ -211,7 +211,7 @@ def one_per_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: i
     """
     groups = near_duplicates(docs, shingle_words, radius)
     keep = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
-    return docs.alias("d").join(keep.alias("k"), F.col("d.doc_id").eqNullSafe(F.col("k.doc_id")), "left_semi")
+    return docs.alias("d").join(keep.hint("merge").alias("k"), F.col("d.doc_id").eqNullSafe(F.col("k.doc_id")), "left_semi")
 
 
 def simhash_components(spark: SparkSession, folder: str) -> DataFrame:
