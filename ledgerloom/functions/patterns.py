@@ -44,11 +44,16 @@ SHARD = r"(?s)\AINSERT\sINTO\s(?:balance_history|order_history|user_deal_history
 # The table name as written: up to the first white space or "(".
 TABLE_NAME = r"(?s)\AINSERT\sINTO\s([^\s(]+)"
 
+# Text with its brackets in pairs, up to three deep; quoted literals may hold any.
+_FLAT = r"(?:[^'\"()]++|" + LITERAL + r")*+"
+_NESTED = r"(?:[^'\"()]++|" + LITERAL + r"|\(" + _FLAT + r"\))*+"
+BALANCED = r"(?:[^'\"()]++|" + LITERAL + r"|\(" + _NESTED + r"\))*+"
+
 # The column list: between the first "(" after the table name and its ")".
-COLUMN_LIST = r"(?s)\AINSERT\sINTO\s[^(]*+\(((?:[^'\"()]++|" + LITERAL + r")*+)\)"
+COLUMN_LIST = r"(?s)\AINSERT\sINTO\s[^(]*+\((" + BALANCED + r")\)"
 
 # The body of the single VALUES tuple, closed by the statement's last ")".
-TUPLE = r"(?s)\A(?:[^V]++|V(?!ALUES))*+VALUES[^(]*+\(((?:[^'\"()]++|" + LITERAL + r")*+)\)\s*\z"
+TUPLE = r"(?s)\A(?:[^V]++|V(?!ALUES))*+VALUES[^(]*+\((" + BALANCED + r")\)\s*\z"
 
 # One tuple value per match, group 1, applied to the body with a "," appended.
 FIELD = r"(?s)\G((?:[^,'\"]++|" + LITERAL + r")*+),"

@@ -11,12 +11,20 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+#: Epoch seconds of the years 1 to 9999; a time outside, such as one in microseconds, has no day.
+FIRST, LAST = -62_135_596_800, 253_402_300_799
+
+
+def _in_calendar(epoch_seconds: Column) -> Column:
+    return F.when(epoch_seconds.between(FIRST, LAST), epoch_seconds)
+
+
 def utc_day(epoch_seconds: Column) -> Column:
-    return F.date_from_unix_date(F.floor(epoch_seconds / 86400).cast("int"))
+    return F.date_from_unix_date(F.floor(_in_calendar(epoch_seconds) / 86400).cast("int"))
 
 
 def utc_floor(epoch_seconds: Column, seconds: int) -> Column:
-    return F.timestamp_seconds(F.floor(epoch_seconds / seconds) * seconds)
+    return F.timestamp_seconds(F.floor(_in_calendar(epoch_seconds) / seconds) * seconds)
 
 
 def utc_hour(epoch_seconds: Column) -> Column:

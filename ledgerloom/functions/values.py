@@ -50,7 +50,8 @@ def as_detail(x: Column) -> Column:
 
 
 def as_double(x: Column) -> Column:
-    return F.when(~is_null_token(x), x.try_cast("double"))
+    """A decimal number, with or without exponent; names such as NaN and suffixes such as 1.5d are no SQL numbers."""
+    return F.when(F.translate(x, "0123456789+-.eE", "") == F.lit(""), x.try_cast("double"))
 
 
 def as_int(x: Column) -> Column:

@@ -9,8 +9,7 @@ from ledgerloom.operators import parse
 from ledgerloom.operators import statements as S
 from ledgerloom.plans.ingest import balance_ledger_from_log, engine_log
 from ledgerloom.session import work_folder
-from ledgerloom.sinks.archive import read_message_archive, write_message_archive
-from ledgerloom.sources.archive import scan_segments
+from ledgerloom.sinks.archive import read_line_archive, read_message_archive, write_line_archive, write_message_archive
 from ledgerloom.sources.tables import read_table
 
 LINE_KEYS = ["archive_file", "line_no"]
@@ -27,8 +26,11 @@ def engine_log_archive(spark: SparkSession, folder: str) -> DataFrame:
     return read_message_archive(spark, root)
 
 
-def archive_log_scan_at(spark: SparkSession, root: str) -> DataFrame:
-    return scan_segments(spark, root)
+def archive_log_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the log's lines as a Snappy text archive and return its lines, with their file and number."""
+    root = work_folder(spark, "log-archive")
+    write_line_archive(read_table(spark, folder, "log_archive"), root)
+    return read_line_archive(spark, root)
 
 
 def ledger_from_lines(lines: DataFrame, ledger: L.Ledger) -> DataFrame:

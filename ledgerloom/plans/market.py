@@ -208,11 +208,17 @@ FROM daily
 
 
 def price_quantiles(deals: DataFrame, accuracy: int = 10000) -> DataFrame:
-    """Approximate p50/p90/p99 price per market and day (rank error at most n / accuracy)."""
-    q = F.percentile_approx("price", F.array(F.lit(0.5), F.lit(0.9), F.lit(0.99)), accuracy)
-    return deals.groupBy("market", utc_day(F.col("time")).alias("day")).agg(
-        F.count(F.lit(1)).alias("deals"), q.alias("q")
-    ).select("market", "day", "deals", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99"))
+    """Approximate p50/p90/p99 price per market and day (rank error at most n / accuracy).
+
+    The estimates are doubles; each is answered by the smallest real price at or above it.
+    """
+    day, price = utc_day(F.col("time")).alias("day"), F.col("price").cast("double")
+    estimates = deals.groupBy("market", day).agg(F.percentile_approx(price, F.array(*map(F.lit, (0.5, 0.9, 0.99))), accuracy).alias("q"))
+    rows = deals.select("market", day, "price").alias("d").join(
+        estimates.alias("e"), (F.col("d.market") == F.col("e.market")) & F.col("d.day").eqNullSafe(F.col("e.day"))
+    )
+    real = [F.min(F.when(price >= F.col("q")[i], F.col("price"))).alias(name) for i, name in enumerate(("p50", "p90", "p99"))]
+    return rows.groupBy("d.market", "d.day").agg(F.count(F.lit(1)).alias("deals"), *real)
 
 
 def price_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:

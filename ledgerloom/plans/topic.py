@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.sketches import frequent_items
 from ledgerloom.sources.topic import engine_log, replay_window
 
 POSITION = ["topic", "partition", "offset"]
@@ -27,12 +26,14 @@ SELECT topic, "partition", "offset", count(*) AS copies FROM engine_log GROUP BY
 def producer_retries(records: DataFrame) -> DataFrame:
     """Messages sent more than once: equal (topic, key, value) at several positions.
 
-    First the distinct positions of each message, then the count per message;
-    both steps aggregate map-side, so a message retried very often still
-    leaves each task as one partial row.
+    Hashes at more than one position name the candidates, and only candidates are
+    compared in full. Both counts aggregate map-side, so a message retried very
+    often still leaves each task as one partial row.
     """
     msg = ["topic", "key", "value"]
-    rows = records.where(F.col("value").isNotNull() & (F.length("value") > 0))
+    hashed = records.where(F.col("value").isNotNull() & (F.length("value") > 0)).withColumn("_hash", F.xxhash64(*msg))
+    seen = hashed.select("_hash", "partition", "offset").distinct().groupBy("_hash").count()
+    rows = hashed.join(seen.where("count > 1"), "_hash", "left_semi")
     positions = rows.select(*msg, "partition", "offset").distinct()
     per_message = positions.groupBy(*msg).agg(
         F.count(F.lit(1)).alias("positions"), F.min("offset").alias("first_offset"), F.max("offset").alias("last_offset")
@@ -93,17 +94,11 @@ FROM c ORDER BY records DESC, key ASC NULLS FIRST LIMIT 20
 """
 
 
-def heavy_hitters(records: DataFrame, share: float = 0.01, counters: int = 1000) -> DataFrame:
-    """Keys with at least ``share`` of all rows, from Misra-Gries summaries.
-
-    With ``counters`` >= 1000 every estimate is within N/1001 below the true
-    count, so keys at or above 1.1% always pass a 1% cut on the estimate and
-    keys below 0.9% never do. Memory per task is bounded by ``counters``.
-    """
-    total = records.agg(F.count(F.lit(1)).alias("n")).scalar()
-    found = frequent_items(records, "key", counters)
-    return found.where(F.col("estimate") >= F.lit(share) * total).select(
-        "key", F.col("estimate").alias("records")
+def heavy_hitters(records: DataFrame, share: float = 0.01, tracked: int = 10_000) -> DataFrame:
+    """Keys with at least ``share`` of all rows, from one mergeable sketch of at most ``tracked`` counters."""
+    found = records.agg(F.count(F.lit(1)).alias("n"), F.expr(f"approx_top_k(hex(key), {int(2 / share)}, {tracked})").alias("top"))
+    return found.select("n", F.inline("top")).where((F.col("count") >= share * F.col("n")) & F.col("item").isNotNull()).select(
+        F.unhex("item").alias("key"), F.col("count").alias("records")
     )
 
 

@@ -1,10 +1,10 @@
-"""Archive decoded log messages as Snappy-compressed text, and read them back whole.
+"""Archive log text as Snappy-compressed text files, and read it back whole.
 
-Messages may hold line breaks, so records are separated by NUL followed by the
-ASCII record separator instead of a newline. A message containing that pair
-fails the write rather than being cut in two on read. ``maxRecordsPerFile``
-bounds each part, so every task writes many parts and reads run in parallel
-without a shuffle before the write.
+Records may hold any character, line breaks included, so they end with the byte
+0xFF, which UTF-8 never uses. Each record starts with a marker or its line number,
+so a text reader never meets a byte order mark of the record itself and cannot drop
+it. ``maxRecordsPerFile`` bounds each part: every task writes many parts, and reads
+run in parallel.
 """
 
 from __future__ import annotations
@@ -14,23 +14,37 @@ from pyspark.sql import functions as F
 
 from ledgerloom.operators.statements import decoded_text
 
-RECORD_SEPARATOR = "\u0000\u001e"
+#: The separator is one letter of this encoding, the byte 0xFF.
+SEPARATOR = {"lineSep": "\u00ff", "encoding": "ISO-8859-1"}
+MARKER = "|"
+RECORDS_PER_PART = 20_000
 
 
-def write_message_archive(records: DataFrame, root: str, records_per_part: int = 20_000) -> None:
+def _write(rows: DataFrame, root: str, records_per_part: int, *folders: str) -> None:
+    writer = rows.write.options(**SEPARATOR, compression="snappy", maxRecordsPerFile=str(records_per_part))
+    (writer.partitionBy(*folders) if folders else writer).mode("errorifexists").text(root)
+
+
+def write_message_archive(records: DataFrame, root: str, records_per_part: int = RECORDS_PER_PART) -> None:
+    """Archive the decoded text of every record with a non-empty value."""
     text = decoded_text(F.col("value"))
-    safe = F.when(
-        F.instr(text, RECORD_SEPARATOR) > 0, F.raise_error(F.lit("message contains the archive record separator"))
-    ).otherwise(text)
-    messages = records.where(F.length(text) > 0).select(safe.alias("value"))
-    (
-        messages.write.option("compression", "snappy")
-        .option("lineSep", RECORD_SEPARATOR)
-        .option("maxRecordsPerFile", str(records_per_part))
-        .mode("errorifexists")
-        .text(root)
-    )
+    _write(records.where(F.length(text) > 0).select(F.concat(F.lit(MARKER), text).alias("value")), root, records_per_part)
 
 
 def read_message_archive(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.option("lineSep", RECORD_SEPARATOR).text(root)
+    return spark.read.options(**SEPARATOR).text(root).select(F.substring("value", 2, 2**31 - 1).alias("value"))
+
+
+def write_line_archive(lines: DataFrame, root: str, records_per_part: int = RECORDS_PER_PART) -> None:
+    """Archive ``lines(archive_file, line_no, value)``, each line behind its number; repeated lines stay repeated."""
+    numbered = F.concat(F.col("line_no").cast("string"), F.lit("\t"), F.col("value"))
+    _write(lines.select(numbered.alias("value"), "archive_file"), root, records_per_part, "archive_file")
+
+
+def read_line_archive(spark: SparkSession, root: str) -> DataFrame:
+    """One row per archived line: ``archive_file``, ``line_no`` and ``value`` exactly as stored."""
+    rows = spark.read.options(**SEPARATOR).schema("value string, archive_file string").text(root)
+    tab = F.instr("value", "\t")
+    return rows.select(
+        "archive_file", F.substr("value", F.lit(1), tab - 1).cast("bigint").alias("line_no"), F.substr("value", tab + 1).alias("value")
+    )

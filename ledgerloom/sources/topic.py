@@ -57,24 +57,25 @@ def kafka_stream(
 
 
 def dump_stream(
-    spark: SparkSession, folder: str, file_glob: str | None = None, max_files_per_trigger: int | None = None
+    spark: SparkSession, folder: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """A folder of topic dumps in Parquet, read as a stream of new files.
 
     Every file already there is read first, which is the file-source form of
-    starting from the earliest offset; ``file_glob`` picks the dump files.
+    starting from the earliest offset. ``folder`` may be a pattern.
     """
     reader = spark.readStream.schema(RECORD_SCHEMA)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(folder)
 
 
 def engine_log_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The ``engine_log`` dump of a data folder as a stream."""
-    return dump_stream(spark, folder, "engine_log.parquet", max_files_per_trigger)
+    """The ``engine_log`` dump of a data folder as a stream, be it one file or a folder of parts.
+
+    The source takes folders and patterns but no single file, hence the pattern for the one name.
+    """
+    return dump_stream(spark, f"{folder.rstrip('/')}/engine_log.parque[t]", max_files_per_trigger)
 
 
 def subscribe(records: DataFrame, topics: str | Sequence[str] = HISTORY_TOPIC) -> DataFrame:

@@ -23,6 +23,7 @@ from ledgerloom.plans.ingest import count_outcomes, exactly_once_balance, ledger
 from ledgerloom.plans.positions import KEY as BALANCE_KEY
 from ledgerloom.plans.positions import log_candidates, merge_latest, table_candidates
 from ledgerloom.sinks import batches
+from ledgerloom.sinks.jdbc import append_ledger
 from ledgerloom.sources.tables import read_table
 from ledgerloom.sources.topic import HISTORY_TOPIC, engine_log_stream, subscribe
 
@@ -118,6 +119,24 @@ def start_fan_out(source: DataFrame, root: str, checkpoint: str, bounded: bool =
     return _finish(_trigger(writer, bounded).start(), bounded)
 
 
+def start_database_ingest(
+    source: DataFrame, url: str, root: str, checkpoint: str, properties: dict[str, str] | None = None, bounded: bool = False
+) -> StreamingQuery:
+    """The fan-out into a database: ledger rows are appended to its three tables, rejects and gate counts go to ``root``.
+
+    A failed write to any table stops the query before the batch's offsets commit.
+    """
+    ledgers = {ledger.name: ledger for ledger in L.LEDGERS}
+
+    def write(rows: DataFrame, name: str, batch_id: int) -> None:
+        if name in ledgers:
+            append_ledger(rows, url, ledgers[name], properties=properties)
+        else:
+            batches.write_attempt(rows, f"{root}/{name}", batch_id)
+
+    return start_fan_out(source, root, checkpoint, bounded, write)
+
+
 def read_gate_counts(spark: SparkSession, root: str) -> DataFrame:
     """Gate counts over every batch written so far, per topic and hour."""
     per_batch = batches.read_batches(spark, f"{root}/ingest_gate_counts")
@@ -160,12 +179,9 @@ def read_exactly_once_balance(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ledger_record_times(source: DataFrame) -> DataFrame:
-    """One row per ledger row, all three ledgers, with its record timestamp."""
-    parts = [
-        ledger_from_records(source, ledger, keep=["timestamp"]).select(F.lit(ledger.name).alias("ledger"), "timestamp")
-        for ledger in L.LEDGERS
-    ]
-    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+    """One row per ledger row, all three ledgers from one read, with its record timestamp."""
+    parsed = parse.parse_all(S.tokenized_statements(source, keep=["timestamp"]), ["timestamp"])
+    return parsed.where(F.col("reason").isNull()).select("ledger", "timestamp")
 
 
 def window_counts(source: DataFrame) -> DataFrame:
@@ -207,8 +223,13 @@ def deal_candles(source: DataFrame, watermark: str = "10 minutes") -> DataFrame:
 
 
 def deduplicated_records(source: DataFrame, watermark: str = "1 hour") -> DataFrame:
-    """Records with redelivered copies dropped; state is kept only within the watermark."""
-    return source.withWatermark("timestamp", watermark).dropDuplicatesWithinWatermark(["topic", "partition", "offset"])
+    """Records with redelivered copies dropped; a position is remembered for the watermark's span.
+
+    The watermark runs on arrival time. On record time, a lagging partition or a
+    backlog would fall behind it, and first deliveries would be dropped as late.
+    """
+    arrived = source.withColumn("_arrived", F.current_timestamp()).withWatermark("_arrived", watermark)
+    return arrived.dropDuplicatesWithinWatermark(["topic", "partition", "offset"]).drop("_arrived")
 
 
 # ---------------------------------------------------------------- balance snapshot

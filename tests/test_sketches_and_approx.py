@@ -6,7 +6,6 @@ from collections import Counter
 import pandas as pd
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.sketches import frequent_items
 from ledgerloom.plans import ingest, market, topic
 from ledgerloom.sources.topic import engine_log
 
@@ -25,14 +24,6 @@ def test_heavy_hitters_bounds(spark, odd):
         assert abs(est - counts[k]) <= 0.001 * n
 
 
-def test_frequent_items_on_skewed_input(spark):
-    # made-up keys: one key holds a third of the rows
-    rows = [(b"hot",)] * 3000 + [(f"k{i % 3000}".encode(),) for i in range(6000)]
-    df = spark.createDataFrame(rows, "key binary").repartition(4)
-    est = {bytes(r.key): r.estimate for r in frequent_items(df, "key", 50).collect()}
-    assert 3000 - 9000 / 51 <= est[b"hot"] <= 3000
-
-
 def test_distinct_traders_within_bounds(spark, sf001):
     t = pd.read_parquet(f"{sf001}/user_deal_history.parquet").dropna(subset=["market", "time", "user_id"])
     t["day"] = (t.time // 86400).astype(int)

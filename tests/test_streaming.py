@@ -2,12 +2,14 @@
 
 from collections import Counter
 
+import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from ledgerloom import ledgers as L
 from ledgerloom.plans import ingest, positions, streams
 from ledgerloom.sinks import batches
-from ledgerloom.sources.topic import dump_stream, engine_log
+from ledgerloom.sources.topic import dump_stream, engine_log, engine_log_stream
 from ledgerloom.streaming import ingest as SI
 
 
@@ -96,8 +98,6 @@ def test_log_stream_scan_keeps_history_topic(spark, sf001):
 
 
 def test_fan_out_rejects_match_batch(spark, odd, scratch):
-    from ledgerloom.sources.topic import engine_log_stream
-
     SI.start_fan_out(engine_log_stream(spark, odd), f"{scratch}/out", f"{scratch}/ck", bounded=True)
     written = batches.read_batches(spark, f"{scratch}/out/statement_rejects").select("value", "stmt_idx", "ledger", "reason")
     assert _ms(written) == _ms(ingest.statement_rejects(spark, odd))
@@ -121,3 +121,32 @@ def test_fan_out_reports_gate_counts(spark, odd, scratch):
     got = SI.read_gate_counts(spark, f"{scratch}/out").select("topic", F.unix_micros("hour"), "seen", "empty", "passed", "balance_rows", "order_rows", "deal_rows", "rejects")
     want = ingest.ingest_gate_counts(spark, odd).select("topic", F.unix_micros("hour"), "seen", "empty", "passed", "balance_rows", "order_rows", "deal_rows", "rejects")
     assert _ms(got) == _ms(want)
+
+
+def test_streams_read_a_log_of_several_parts(spark, sf001, scratch):
+    engine_log(spark, sf001).repartition(3).write.parquet(f"{scratch}/in/engine_log.parquet")
+    assert _ms(streams.stream_append(spark, f"{scratch}/in")) == _ms(ingest.balance_ledger_from_log(spark, sf001))
+
+
+def test_first_deliveries_survive_when_the_newest_come_first(spark, sf001, scratch):
+    records = engine_log(spark, sf001).withColumn("_q", F.ntile(4).over(Window.orderBy(F.desc("timestamp"))))
+    for q in range(1, 5):
+        records.where(F.col("_q") == q).drop("_q").coalesce(1).write.parquet(f"{scratch}/src/part={q}")
+        once = SI.deduplicated_records(dump_stream(spark, f"{scratch}/src"))
+        SI.start_append(once, f"{scratch}/out", f"{scratch}/ck", bounded=True)
+    got = spark.read.parquet(f"{scratch}/out").select("topic", "partition", "offset")
+    assert _ms(got) == _ms(records.select("topic", "partition", "offset").distinct())
+
+
+def test_a_failed_database_write_stops_the_ingest(spark, sf001, scratch, monkeypatch):
+    appended = []
+
+    def append(rows, url, ledger, properties=None):
+        appended.append(ledger.name)
+        if ledger is L.ORDER:
+            raise OSError("table is gone")
+
+    monkeypatch.setattr(SI, "append_ledger", append)
+    with pytest.raises(Exception, match="table is gone"):
+        SI.start_database_ingest(engine_log_stream(spark, sf001), "jdbc:x", f"{scratch}/out", f"{scratch}/ck", bounded=True)
+    assert appended == [L.BALANCE.name, L.ORDER.name]
