@@ -160,7 +160,8 @@ def learn(labelled: DataFrame) -> Scorer:
         return pd.Series(list(kernel.describe(list(texts)) @ spread), dtype="object")
 
     rows = materialize(known.select(F.col("toxic").cast("double").alias("label"), description("text").alias("x")), "descriptions")
-    rows = rows.select("label", array_to_vector("x").alias("features")).cache()
+    # the fit reads these few rows again and again, so few partitions cost least
+    rows = rows.select("label", array_to_vector("x").alias("features")).coalesce(8).cache()
     machine = LinearSVC(regParam=1e-4, maxIter=60, standardization=False).fit(rows)
     weights = machine.coefficients.toArray()
     margins = LogisticRegression(maxIter=40).fit(machine.transform(rows).select("label", F.col("rawPrediction").alias("features")))
