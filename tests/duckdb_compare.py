@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 TABLES = ["engine_log", "log_archive", "balance_history", "order_history", "user_deal_history"]
+TABLES += [f"{t}_overlap" for t in TABLES[2:]]
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
