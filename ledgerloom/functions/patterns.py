@@ -49,8 +49,8 @@ _FLAT = r"(?:[^'\"()]++|" + LITERAL + r")*+"
 _NESTED = r"(?:[^'\"()]++|" + LITERAL + r"|\(" + _FLAT + r"\))*+"
 BALANCED = r"(?:[^'\"()]++|" + LITERAL + r"|\(" + _NESTED + r"\))*+"
 
-# The column list: between the first "(" after the table name and its ")".
-COLUMN_LIST = r"(?s)\AINSERT\sINTO\s[^(]*+\((" + BALANCED + r")\)"
+# The column list: between the first "(" after the table name and its ")", if that "(" comes before VALUES.
+COLUMN_LIST = r"(?s)\AINSERT\sINTO\s(?:[^(V]++|V(?!ALUES))*+\((" + BALANCED + r")\)"
 
 # The body of the single VALUES tuple, closed by the statement's last ")".
 TUPLE = r"(?s)\A(?:[^V]++|V(?!ALUES))*+VALUES[^(]*+\((" + BALANCED + r")\)\s*\z"
