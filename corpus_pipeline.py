@@ -8,7 +8,6 @@ folder and reads them back, so a lost executor costs part of one step.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgerloom.llm import bpe, decontaminate, line_quality, secrets, simhash
 from ledgerloom.session import materialize
@@ -37,8 +36,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each document."""
-    ids = bpe.encode(F.col("text"), bpe.read_vocabulary(spark))
-    return docs.select("doc_id", "lang", "source", ids.alias("token_ids"))
+    return bpe.encoded(docs, bpe.read_vocabulary(spark), ["doc_id", "lang", "source"])
 
 
 STAGES = [

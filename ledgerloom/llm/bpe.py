@@ -17,16 +17,17 @@ from __future__ import annotations
 import json
 import os
 import re
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import chain
 
 import ahocorasick
-import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from tokenizers.pre_tokenizers import ByteLevel
 
 from ledgerloom.sources.tables import read_table
@@ -38,6 +39,7 @@ VOCABULARY = "byte_bpe_50k.json"
 #: does; whether newer characters are letters depends on the Unicode version, so that library cuts them itself.
 SETTLED = re.compile(r"[\x00-\u052F\u1E00-\u206F\u20A0-\u20BF\u3000-\u30FF\u4E00-\u9FA5\uAC00-\uD7A3]*")
 NEVER = 1 << 62
+BATCH_ROWS = 500
 
 
 def byte_letters() -> list[str]:
@@ -156,16 +158,6 @@ def read_vocabulary(spark: SparkSession, folder: str | None = None) -> Broadcast
         return spark.sparkContext.broadcast(BytePairs(file.read()))
 
 
-def encode(text: Column, vocabulary: Broadcast[BytePairs]) -> Column:
-    """Token ids of each text; a null or empty text has none."""
-
-    @F.pandas_udf("array<int>")
-    def ids(texts: pd.Series) -> pd.Series:
-        return pd.Series([np.array(vocabulary.value.encode(t), dtype=np.int32) for t in texts], dtype="object")
-
-    return ids(text)
-
-
 def decode(ids: Column, vocabulary: Broadcast[BytePairs]) -> Column:
     """The text of each list of token ids; null or no ids give the empty text."""
 
@@ -176,29 +168,34 @@ def decode(ids: Column, vocabulary: Broadcast[BytePairs]) -> Column:
     return text(ids)
 
 
-def encoded(docs: DataFrame, vocabulary: Broadcast[BytePairs]) -> DataFrame:
-    """(doc_id, token_ids) of every row of ``docs(doc_id, text, ...)``, repeated rows and null ids included."""
-    return docs.select("doc_id", encode(F.col("text"), vocabulary).alias("token_ids"))
-
+def encoded(docs: DataFrame, vocabulary: Broadcast[BytePairs], keep: Sequence[str] = ("doc_id",), decode: bool = False) -> DataFrame:
+    """The ``keep`` columns of every row of ``docs(text, ...)``, its ``token_ids``, and on demand the text ``decoded`` from them.
 
-def round_trip(text: Column, vocabulary: Broadcast[BytePairs]) -> Column:
-    """``token_ids`` of each text and the text ``decoded`` from them, in one pass."""
+    A null or empty text has no tokens. Null ids and repeated rows pass through.
+    Rows leave a task in small batches, so the ids of a large batch are never held at once.
+    """
 
-    @F.pandas_udf("token_ids array<int>, decoded string")
-    def both(texts: pd.Series) -> pd.DataFrame:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = vocabulary.value
-        ids = [np.array(pairs.encode(t), dtype=np.int32) for t in texts]
-        return pd.DataFrame({"token_ids": ids, "decoded": [pairs.decode(x.tolist()) for x in ids]})
+        for batch in batches:
+            for at in range(0, batch.num_rows, BATCH_ROWS):
+                part = batch.slice(at, BATCH_ROWS)
+                ids = [pairs.encode(t) for t in part["text"].to_pylist()]
+                columns = {c: part[f"kept_{c}"] for c in keep} | {"token_ids": pa.array(ids, pa.list_(pa.int32()))}
+                if decode:
+                    columns["decoded"] = pa.array([pairs.decode(x) for x in ids], pa.string())
+                yield pa.RecordBatch.from_pydict(columns)
 
-    return both(text)
+    schema = T.StructType([docs.schema[c] for c in keep]).add("token_ids", T.ArrayType(T.IntegerType()))
+    schema = schema.add("decoded", "string") if decode else schema
+    return docs.select("text", *[docs[c].alias(f"kept_{c}") for c in keep]).mapInArrow(run, schema)
 
 
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Per document of the whole table: its token count, and digests of its ids and of the text decoded from them."""
-    docs = read_table(spark, folder, "documents")
-    return docs.select("doc_id", round_trip(F.col("text"), read_vocabulary(spark)).alias("coded")).select(
+    return encoded(read_table(spark, folder, "documents"), read_vocabulary(spark), decode=True).select(
         "doc_id",
-        F.size("coded.token_ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join("coded.token_ids", ","), 256).alias("ids_sha256"),
-        F.sha2("coded.decoded", 256).alias("decoded_sha256"),
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("token_ids", ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )

@@ -39,6 +39,8 @@ def test_rows_stay_as_they_are(spark, library, texts):
     docs = spark.createDataFrame(some, "doc_id long, text string, token_ids array<int>")
     got = sorted(map(repr, map(tuple, bpe.encoded(docs, bpe.read_vocabulary(spark)).collect())))
     assert got == sorted(repr((d, library.encode(t or "", add_special_tokens=False).ids)) for d, t, _ in some)
+    back = docs.select("doc_id", bpe.decode(bpe.F.col("token_ids"), bpe.read_vocabulary(spark))).collect()
+    assert [r[1] for r in back] == [library.decode([i], skip_special_tokens=False) for i in range(200)]
     assert bpe.encoded(docs.limit(0), bpe.read_vocabulary(spark)).count() == 0
 
 
