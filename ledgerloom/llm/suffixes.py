@@ -35,7 +35,7 @@ from ledgerloom.sources.tables import read_table
 SPAN = 400
 #: Length of the strings whose smallest hash keys a window.
 INNER = 64
-SHARD_BYTES = 1 << 20
+SHARD_BYTES = 1 << 18
 LETTERS = np.random.default_rng(1).integers(1, 1 << 63, 256, dtype=np.uint64)
 BASE = 0x9E3779B97F4A7C15
 KEY = ["doc_id", "content"]
