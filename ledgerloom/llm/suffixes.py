@@ -35,7 +35,7 @@ from ledgerloom.sources.tables import read_table
 SPAN = 400
 #: Length of the strings whose smallest hash keys a window.
 INNER = 64
-SHARD_BYTES = 1 << 18
+SHARD_BYTES = 1 << 20
 LETTERS = np.random.default_rng(1).integers(1, 1 << 63, 256, dtype=np.uint64)
 BASE = 0x9E3779B97F4A7C15
 KEY = ["doc_id", "content"]
@@ -186,7 +186,7 @@ def repeated_windows(docs: DataFrame, span: int = SPAN, inner: int = INNER, shar
     places = kinds.join(keys, "key").select("place.*", "key", (F.col("n") > 1).alias("again"), (F.col("bytes") > shard_bytes).alias("large"))
     places = materialize(places, "contested")
     total = places.where("NOT large").agg(F.sum(F.col("last") - F.col("first") + span)).first()[0] or 0
-    shards = -(-total // shard_bytes) or 1
+    shards = -(-4 * total // shard_bytes) or 1  # filled to a quarter on average, so that a large key still fits
 
     texts = materialize(_contested_texts(docs, places.where("NOT large"), span), "contested-texts")
     shard = F.pmod(F.xxhash64("key"), F.lit(shards)).alias("shard")
