@@ -13,6 +13,7 @@ from ledgerloom.operators import statements as S
 from ledgerloom.plans.archive import LINE_KEYS, archive_lines
 from ledgerloom.plans.ingest import engine_log, ledger_from_records, positioned_ledger
 from ledgerloom.plans.integrity import detail_fields
+from ledgerloom.session import work_folder
 from ledgerloom.sources.tables import read_table
 
 
@@ -33,6 +34,44 @@ def ledger_table_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+#: Columns of ledger rows from several ledgers in one table, null where a ledger lacks them. Both orders and deals have a
+#: deal_stock, an amount and an asset; the asset is called quote_stock here.
+LEDGER_COLUMNS = (
+    "time create_time finish_time user_id deal_user_id asset business change balance detail btype market source t side role "
+    "deal_id order_id deal_order_id price amount taker_fee maker_fee deal_stock deal_money deal fee deal_fee platform stock quote_stock"
+).split()
+
+
+def side_by_side(parts: dict[str, DataFrame], *first: str) -> DataFrame:
+    """Rows by ledger name as one table: ``ledger``, the ``first`` columns, and the columns of all ledgers."""
+    named = [
+        (rows.withColumnRenamed("deal_stock", "quote_stock") if name == L.DEAL.name else rows).withColumn("ledger", F.lit(name))
+        for name, rows in parts.items()
+    ]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), named).select("ledger", *first, *LEDGER_COLUMNS)
+
+
+def missing_rows(table: DataFrame, logged: DataFrame, ledger: L.Ledger) -> DataFrame:
+    """Log rows that ``table`` lacks: a content found more often in the log than in the table comes up for the difference."""
+    sided = logged.select(*ledger.columns, F.lit(1).alias("surplus")).unionByName(table.select(*ledger.columns, F.lit(-1).alias("surplus")))
+    lacking = sided.groupBy(*ledger.columns).agg(F.sum("surplus").cast("int").alias("surplus")).where("surplus > 0")
+    return lacking.select(*ledger.columns, F.explode(F.array_repeat(F.lit(1), F.col("surplus")))).select(*ledger.columns)
+
+
+def overlap_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    """Append to each overlapping ledger table what the log holds and it lacks; the appended rows.
+
+    The tables are left as they are: each backfill is a folder of further rows beside them.
+    Messages that the producer sent again under a new offset count once.
+    """
+    work = work_folder(spark, "backfill")
+    messages = engine_log(spark, folder).dropDuplicates(["topic", "key", "value"])
+    for ledger in L.LEDGERS:
+        table = read_table(spark, folder, f"{ledger.name}_overlap")
+        missing_rows(table, ledger_from_records(messages, ledger), ledger).write.parquet(f"{work}/{ledger.name}")
+    return side_by_side({x.name: spark.read.parquet(f"{work}/{x.name}") for x in L.LEDGERS})
+
+
 def unsettled(deals: DataFrame, balances: DataFrame) -> DataFrame:
     """(user_id, deal_id, reason): deals that miss balance changes of their user, and changes that belong to no deal.
 

@@ -39,3 +39,12 @@ def test_tape_has_each_deal_once_from_its_first_source(spark, odd):
             assert r.taker_id == r.user_id or pd.isna(r.user_id)
     log = ledger_from_records(engine_log(spark, odd), L.DEAL).where("deal_id IS NOT NULL").select("deal_id").distinct().toPandas()
     assert set(log.deal_id) <= set(tape.deal_id)
+
+
+def test_backfill_appends_only_what_is_missing(spark, odd):
+    got = reconcile.overlap_backfill(spark, odd).where("ledger = 'order_history'").select(*L.ORDER.columns)
+    messages = engine_log(spark, odd).dropDuplicates(["topic", "key", "value"])
+    logged = Counter(tuple(r) for r in ledger_from_records(messages, L.ORDER).select(*L.ORDER.columns).collect())
+    table = Counter(tuple(r) for r in spark.read.parquet(f"{odd}/order_history_overlap.parquet").select(*L.ORDER.columns).collect())
+    want = logged - table
+    assert want and Counter(tuple(r) for r in got.collect()) == want
