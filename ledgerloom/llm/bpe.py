@@ -102,8 +102,8 @@ class BytePairs:
         self.added = {t["content"]: t["id"] for t in told["added_tokens"]}
         self.cut = re.compile("(" + "|".join(map(re.escape, sorted(self.added, key=len, reverse=True)) or "(?!)") + ")")
         self.bytes |= {i: token.encode() for token, i in self.added.items()}
-        self.keep_apart = _Known(lambda pair: self.first_merge(*pair) is None, 1 << 18)
-        self.known_words = _Known(self.word_ids, 1 << 17)
+        self.keep_apart = _Known(lambda pair: self.first_merge(*pair) is None, 1 << 19)
+        self.known_words = _Known(self.word_ids, 1 << 19)
 
     def __reduce__(self):
         return BytePairs, (self.description,)
