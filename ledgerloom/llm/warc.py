@@ -80,7 +80,10 @@ def write_archive(pages: DataFrame, folder: str, min_revisit_bytes: int = MIN_RE
     stored = latest.select("digest", F.col("response").alias("page_id")).alias("s")
     same = F.col("p.page_id").eqNullSafe(F.col("s.page_id")) & (F.sha2("p.payload", 256) == F.col("s.digest"))
     held = pages.select("page_id", payload.alias("payload")).alias("p").join(stored, same).select("s.digest", "p.payload")
-    held.dropDuplicates(["digest"]).write.parquet(f"{folder}/payloads")
+    repeated = not told.groupBy("page_id", "digest").count().where("count > 1").isEmpty()
+    if repeated:  # otherwise each digest has one row already, and the payloads need not move again
+        held = held.dropDuplicates(["digest"])
+    held.write.parquet(f"{folder}/payloads")
 
 
 def read_payloads(spark: SparkSession, folder: str) -> DataFrame:
