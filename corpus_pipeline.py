@@ -15,7 +15,7 @@ from ledgerloom.sources.tables import read_table
 
 
 def reject_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop short, repetitive and boilerplate-only documents."""
+    """Drop short, repetitive and boilerplate-only documents, and cut boilerplate lines out of the others."""
     return line_quality.keep_good(docs)
 
 

@@ -101,15 +101,26 @@ def host_lines(docs: DataFrame) -> DataFrame:
     )
 
 
-def depleted_documents(docs: DataFrame) -> DataFrame:
-    """(doc_id, host, content) of documents of which too little is left without their host's boilerplate lines."""
+def boilerplate_lines(docs: DataFrame) -> DataFrame:
+    """(doc_id, host, content, cut, share): positions of each document's boilerplate lines, and their share of its characters."""
     lines = materialize(host_lines(docs), "host-lines")
     hosts = lines.groupBy("host").agg(F.count_distinct("content").alias("documents"))
     counts = lines.groupBy("host", "line").agg(F.count_distinct("content").alias("n")).where(F.col("n") > LINE_DOCUMENTS)
     boilerplate = counts.join(hosts, "host").where(F.col("n") > LINE_SHARE * F.col("documents")).select("host", "line")
     key = ["doc_id", "host", "content"]
     removed = lines.join(boilerplate, ["host", "line"], "left_semi").groupBy(*key, "pos").agg(F.first("share").alias("share"))
-    return removed.groupBy(*key).agg(F.sum("share").alias("share")).where(F.col("share") > 1 - MIN_LEFT).select(*key)
+    return removed.groupBy(*key).agg(F.collect_list("pos").alias("cut"), F.sum("share").alias("share"))
+
+
+def _judged(docs: DataFrame, boilerplate: DataFrame) -> DataFrame:
+    """What ``judge`` returns, and ``cut``: the line positions that ``boilerplate`` has for the document, or null."""
+    found = materialize(boilerplate, "boilerplate")
+    document = F.col("document")
+    rows = with_statistics(docs).select("*", F.xxhash64(document["source"]).alias("host"), F.xxhash64(document["text"]).alias("content"))
+    same = document["doc_id"].eqNullSafe(F.col("b.doc_id")) & (F.col("r.host") == F.col("b.host")) & (F.col("r.content") == F.col("b.content"))
+    depleted = F.coalesce(F.col("b.share") > 1 - MIN_LEFT, F.lit(False))
+    judged = rows.alias("r").join(found.alias("b"), same, "left")
+    return judged.select("r.*", (~F.col("base_failed") & ~depleted).alias("kept"), "b.cut").drop("host", "content")
 
 
 def judge(docs: DataFrame) -> DataFrame:
@@ -119,17 +130,21 @@ def judge(docs: DataFrame) -> DataFrame:
     rows without a doc_id are judged like any other; repeated rows get the same
     verdict and count as one document; other columns pass through untouched.
     """
-    depleted = materialize(depleted_documents(docs), "depleted")
-    document = F.col("document")
-    rows = with_statistics(docs).select("*", F.xxhash64(document["source"]).alias("host"), F.xxhash64(document["text"]).alias("content"))
-    same = document["doc_id"].eqNullSafe(F.col("d.doc_id")) & (F.col("r.host") == F.col("d.host")) & (F.col("r.content") == F.col("d.content"))
-    judged = rows.alias("r").join(depleted.alias("d"), same, "left")
-    return judged.select("r.*", (~F.col("base_failed") & F.col("d.host").isNull()).alias("kept")).drop("host", "content")
+    return _judged(docs, boilerplate_lines(docs).where(F.col("share") > 1 - MIN_LEFT)).drop("cut")
 
 
 def keep_good(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that pass all rules, unchanged."""
-    return judge(docs).where("kept").select("document.*")
+    """The rows of ``docs`` that pass all rules, without their host's boilerplate lines; ``n_chars`` follows the text."""
+
+    def left(lines: Column) -> Column:
+        places = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("cut"))
+        return F.array_join(F.transform(places, lambda i: F.get(lines, i)), "\n")
+
+    document = F.col("document")
+    text = F.when(F.col("cut").isNull(), document["text"]).otherwise(_with(F.split(document["text"], "\n"), left))
+    rows = _judged(docs, boilerplate_lines(docs)).where("kept").select("document", "cut", text.alias("left"))
+    new = {"text": F.col("left"), "n_chars": F.when(F.col("cut").isNull(), document["n_chars"]).otherwise(F.length("left"))}
+    return rows.select(*[(new[c] if c in new else document[c]).cast(t).alias(c) for c, t in docs.dtypes])
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

@@ -32,5 +32,17 @@ def test_steps_keep_columns_and_their_decisions_hold(spark, data_root):
     assert docs.where("doc_id = -9").first().token_ids
 
 
+def test_first_step_cuts_lines_that_a_host_repeats(spark, data_root):
+    folder = os.path.join(data_root, "odd")
+    schema = spark.read.parquet(f"{folder}/documents.parquet").schema
+    own = lambda i: " ".join(f"word{chr(97 + i)}{chr(97 + k)}" for k in range(20))
+    texts = [f"{own(i)}\nSubscribe to our letter number {i}\n\nlast {own(i)[::-1]}" for i in range(25)]
+    docs = spark.createDataFrame([(i, t, "en", "made-up host", len(t)) for i, t in enumerate(texts)], schema)
+    stage = pipeline.STAGES[0][1]
+    got = {r.doc_id: (r.text, r.n_chars) for r in stage(spark, docs, folder).collect()}
+    want = [f"{own(i)}\n\nlast {own(i)[::-1]}" for i in range(25)]
+    assert got == {i: (t, len(t)) for i, t in enumerate(want)}
+
+
 def test_run_reads_the_whole_table(spark, data_root):
     assert pipeline.run(spark, os.path.join(data_root, "sf0.001")).count() > 50
