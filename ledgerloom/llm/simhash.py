@@ -24,7 +24,7 @@ from itertools import repeat
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -57,14 +57,14 @@ def text_fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> in
     return int(np.packbits(2 * ones > last, bitorder="little").view("<i8")[0])
 
 
-def with_fingerprint(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """(doc_id, fingerprint) of every row."""
+def with_fingerprint(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, *others: str) -> DataFrame:
+    """(doc_id, fingerprint) of every row, and its ``others`` columns."""
 
     @F.pandas_udf("long")
     def fingerprint(texts: pd.Series) -> pd.Series:
         return pd.Series([text_fingerprint(t, shingle_words) for t in texts], dtype="int64")
 
-    return docs.select("doc_id", fingerprint("text").alias("fingerprint"))
+    return docs.select("doc_id", fingerprint("text").alias("fingerprint"), *others)
 
 
 def covering_masks(positions: list[int], radius: int) -> list[int]:
@@ -181,6 +181,13 @@ def near_links(prints: DataFrame, radius: int = RADIUS, bucket_rows: int = BUCKE
     return found.where("b IS NOT NULL").unionByName(inner).select("a", "b")
 
 
+def _grouped(marked: DataFrame, first: Column, radius: int, bucket_rows: int) -> DataFrame:
+    """(print, first, component): each distinct fingerprint of ``marked``, ``first`` over its rows, and the group that links reach."""
+    firsts = marked.groupBy(F.col("fingerprint").alias("print")).agg(first.alias("first"))
+    groups = connected_components(near_links(firsts.select("print"), radius, bucket_rows), "a", "b")
+    return firsts.join(groups.withColumnRenamed("node", "print"), "print", "left").withColumn("component", F.coalesce("component", "print"))
+
+
 def near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS, bucket_rows: int = BUCKET_ROWS
 ) -> DataFrame:
@@ -193,25 +200,26 @@ def near_duplicates(
     repeated, other columns are ignored, and no rows give no rows.
     """
     marked = materialize(with_fingerprint(docs, shingle_words), "fingerprints")
-    firsts = marked.groupBy(F.col("fingerprint").alias("print")).agg(F.min("doc_id").alias("first_id"))
-    groups = connected_components(near_links(firsts.select("print"), radius, bucket_rows), "a", "b")
-    placed = firsts.join(groups.withColumnRenamed("node", "print"), "print", "left").withColumn(
-        "component", F.coalesce("component", "print")
-    )
-    names = placed.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    placed = _grouped(marked, F.min("doc_id"), radius, bucket_rows)
+    names = placed.groupBy("component").agg(F.min("first").alias("component_id"))
     named = placed.join(names, "component").select(F.col("print").alias("fingerprint"), "component_id")
     return marked.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def one_per_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
-    """The rows of ``docs`` whose document names its near-duplicate group.
+    """One row of ``docs`` for each near-duplicate group: that of its smallest doc_id.
 
-    Rows without a doc_id stay only in groups where no row has one; rows that
-    repeat the doc_id of a kept document stay with it.
+    A row without a doc_id stays only where no row of the group has one. Of rows
+    with the same doc_id, or of several without any, one stays. Rows are told
+    apart by a number of their own, which is written down with them once.
     """
-    groups = near_duplicates(docs, shingle_words, radius)
-    keep = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
-    return docs.alias("d").join(keep.hint("merge").alias("k"), F.col("d.doc_id").eqNullSafe(F.col("k.doc_id")), "left_semi")
+    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("document"), F.monotonically_increasing_id().alias("row"))
+    numbered = materialize(rows, "numbered")
+    prints = with_fingerprint(numbered.select("row", "document.doc_id", "document.text"), shingle_words, "row")
+    marked = materialize(prints, "fingerprints")
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")
+    keep = _grouped(marked, F.min(place), radius, BUCKET_ROWS).groupBy("component").agg(F.min("first").alias("first")).select("first.row")
+    return numbered.join(keep.hint("merge"), "row", "left_semi").select("document.*")
 
 
 def simhash_components(spark: SparkSession, folder: str) -> DataFrame:

@@ -54,7 +54,15 @@ def test_groups_match_brute_force_with_odd_rows(spark):
     assert sorted((str(r.doc_id), r.fingerprint & (1 << 64) - 1, str(r.component_id)) for r in got) == want
     kept = simhash.one_per_group(spark.createDataFrame(rows, SCHEMA))
     assert kept.columns == ["doc_id", "text", "fingerprint", "component_id"]
-    assert {r.doc_id for r in kept.collect()} == {g for g in groups.values()}
+    assert sorted(str(r.doc_id) for r in kept.collect()) == sorted(map(str, set(groups.values())))
+
+
+def test_one_row_stays_of_each_group_whatever_its_ids(spark):
+    rng = random.Random(8)
+    first, second, third, fourth = (" ".join(f"w{rng.randint(0, 900)}" for _ in range(80)) for _ in range(4))
+    rows = [(None, first), (None, first), (None, second), (5, second), (5, second), (7, second), (None, third), (9, fourth), (9, fourth), (5, fourth.upper())]
+    kept = simhash.one_per_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.text, r.doc_id) for r in kept) == sorted([(first, None), (second, 5), (third, None), (fourth.upper(), 5)])
 
 
 def test_no_rows_give_no_groups(spark):
