@@ -14,6 +14,7 @@ from ledgerloom.plans.archive import LINE_KEYS, archive_lines
 from ledgerloom.plans.ingest import engine_log, ledger_from_records, positioned_ledger
 from ledgerloom.plans.integrity import detail_fields
 from ledgerloom.session import work_folder
+from ledgerloom.sinks.batches import complete_attempts, read_batches, read_latest, write_attempt
 from ledgerloom.sources.tables import read_table
 
 
@@ -58,18 +59,35 @@ def missing_rows(table: DataFrame, logged: DataFrame, ledger: L.Ledger) -> DataF
     return lacking.select(*ledger.columns, F.explode(F.array_repeat(F.lit(1), F.col("surplus")))).select(*ledger.columns)
 
 
-def overlap_backfill(spark: SparkSession, folder: str) -> DataFrame:
+def backfill(table: DataFrame, logged: DataFrame, ledger: L.Ledger, target: str) -> DataFrame:
+    """Append to the ledger table in ``target`` what ``logged`` holds and it lacks; the appended rows.
+
+    A new target starts with the rows of ``table``. Each run adds one batch and
+    counts the rows of all batches before it, so the same log is appended once.
+    A run that broke off left no complete batch, and the next one makes up for it.
+    The log gives no ``id``, so appended rows have none.
+    """
+    spark = table.sparkSession
+    if not complete_attempts(spark, target):
+        write_attempt(table, target, 0)
+    missing = missing_rows(read_batches(spark, target), logged, ledger)
+    rows = missing.withColumn("id", F.lit(None).cast(table.schema["id"].dataType)).select("id", *ledger.columns)
+    write_attempt(rows, target, max(complete_attempts(spark, target)) + 1)
+    return read_latest(spark, target)
+
+
+def overlap_backfill(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Append to each overlapping ledger table what the log holds and it lacks; the appended rows.
 
-    The tables are left as they are: each backfill is a folder of further rows beside them.
+    The tables grow in ``target``, one folder per ledger for ``read_batches``, and
+    a further run on the same target appends only what is new. Without a target
+    they start anew in a folder of this run. The input tables stay as they are.
     Messages that the producer sent again under a new offset count once.
     """
-    work = work_folder(spark, "backfill")
+    target = target or work_folder(spark, "backfill")
     messages = engine_log(spark, folder).dropDuplicates(["topic", "key", "value"])
-    for ledger in L.LEDGERS:
-        table = read_table(spark, folder, f"{ledger.name}_overlap")
-        missing_rows(table, ledger_from_records(messages, ledger), ledger).write.parquet(f"{work}/{ledger.name}")
-    return side_by_side({x.name: spark.read.parquet(f"{work}/{x.name}") for x in L.LEDGERS})
+    tables = {x: read_table(spark, folder, f"{x.name}_overlap").select("id", *x.columns) for x in L.LEDGERS}
+    return side_by_side({x.name: backfill(t, ledger_from_records(messages, x), x, f"{target}/{x.name}") for x, t in tables.items()})
 
 
 def unsettled(deals: DataFrame, balances: DataFrame) -> DataFrame:

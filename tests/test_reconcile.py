@@ -8,6 +8,7 @@ import pytest
 from ledgerloom import ledgers as L
 from ledgerloom.plans import reconcile
 from ledgerloom.plans.ingest import engine_log, ledger_from_records
+from ledgerloom.sinks.batches import read_batches
 from tests.duckdb_compare import assert_same
 
 
@@ -48,3 +49,15 @@ def test_backfill_appends_only_what_is_missing(spark, odd):
     table = Counter(tuple(r) for r in spark.read.parquet(f"{odd}/order_history_overlap.parquet").select(*L.ORDER.columns).collect())
     want = logged - table
     assert want and Counter(tuple(r) for r in got.collect()) == want
+
+
+def test_second_backfill_of_a_target_appends_nothing(spark, odd, scratch):
+    first = reconcile.overlap_backfill(spark, odd, scratch).groupBy("ledger").count().collect()
+    counts = {r.ledger: r["count"] for r in first}
+    assert set(counts) == {x.name for x in L.LEDGERS}
+    assert reconcile.overlap_backfill(spark, odd, scratch).count() == 0
+    for ledger in L.LEDGERS:
+        given = spark.read.parquet(f"{odd}/{ledger.name}_overlap.parquet")
+        table = read_batches(spark, f"{scratch}/{ledger.name}")
+        assert table.count() == given.count() + counts[ledger.name]
+        assert given.select("id", *ledger.columns).exceptAll(table).count() == 0
