@@ -23,7 +23,7 @@ from ledgerloom.sources.tables import read_table
 
 GRAM = 3
 BUCKETS = 1 << 16
-#: The languages are learned from at most this many documents each, those whose hashed text comes first.
+#: The languages are learned from at most this many different texts each, those whose hash comes first.
 DOCUMENTS_PER_LANGUAGE = 1000
 ROUNDS = 12
 UNKNOWN = "und"
@@ -49,7 +49,7 @@ class Languages:
 
 
 def learn(labelled: DataFrame, per_language: int = DOCUMENTS_PER_LANGUAGE) -> Languages:
-    """Trigram distributions from rows of ``labelled(text, lang)``; rows without either teach nothing."""
+    """Trigram distributions from rows of ``labelled(text, lang)``; rows without either teach nothing, copies of a text no more than one."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -58,9 +58,11 @@ def learn(labelled: DataFrame, per_language: int = DOCUMENTS_PER_LANGUAGE) -> La
                 at = np.flatnonzero(found)
                 yield pd.DataFrame({"lang": lang, "gram": at, "n": found[at]})
 
-    order = Window.partitionBy("lang").orderBy("hash", "text")
+    order = Window.partitionBy("lang").orderBy("hash")
     known = labelled.where(F.col("text").isNotNull() & F.col("lang").isNotNull()).select("lang", "text", F.xxhash64("text").alias("hash"))
-    sample = known.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= per_language).select("lang", "text")
+    # copies of a text share its hash; the hashes are chosen alone, so that no other text is moved
+    chosen = known.select("lang", "hash").distinct().withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= per_language)
+    sample = known.join(F.broadcast(chosen.select("lang", "hash")), ["lang", "hash"], "left_semi").select("lang", "text").distinct()
     counts = sample.mapInPandas(count, "lang string, gram int, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas()
     names = sorted(set(counts["lang"]))
     table = np.full((BUCKETS, len(names)), 0.1)

@@ -31,6 +31,13 @@ def test_mixtures_and_odd_rows(spark, learned):
     assert abs(got[1][2][0].share - 0.75) < 0.1
 
 
+def test_copies_of_a_text_take_no_place_of_others(spark):
+    rng = random.Random(8)
+    rows = [(" ".join(rng.choices(WORDS[lang], k=40)), lang) for lang in WORDS for _ in range(12)]
+    once, often = (L.learn(spark.createDataFrame(rows * n, "text string, lang string"), per_language=12) for n in (1, 20))
+    assert once.names == often.names and (once.likelihood == often.likelihood).all()
+
+
 def test_nothing_to_learn_from(spark):
     none = L.learn(spark.createDataFrame([], "text string, lang string"))
     docs = spark.createDataFrame([(1, "some text")], "doc_id long, text string")
