@@ -171,6 +171,12 @@ def start_exactly_once_balance(source: DataFrame, root: str, checkpoint: str, bo
     return _finish(_trigger(writer, bounded).start(), bounded)
 
 
+def compact_ledgers(spark: SparkSession, root: str) -> None:
+    """Rewrite the fan-out's three ledger tables into one row per source position; their old folders expire afterwards."""
+    for ledger in L.LEDGERS:
+        batches.rewrite(spark, f"{root}/{ledger.name}", lambda rows: rows.dropDuplicates(POSITION_KEY))
+
+
 def read_exactly_once_balance(spark: SparkSession, root: str) -> DataFrame:
     return batches.read_keyed(spark, root, POSITION_KEY).select(*POSITION_KEY, *L.BALANCE.columns)
 
@@ -192,10 +198,11 @@ def window_counts(source: DataFrame) -> DataFrame:
 
 
 def start_complete_snapshot(result: DataFrame, sink: str, checkpoint: str, bounded: bool = False) -> StreamingQuery:
-    """Complete-mode output, one version per batch under ``sink``; read with ``read_complete``."""
+    """Complete-mode output, one version per batch under ``sink``, which replaces the one before; read with ``read_complete``."""
 
     def run(batch: DataFrame, batch_id: int) -> None:
         batches.write_attempt(batch, sink, batch_id)
+        batches.expire(batch.sparkSession, sink, batch_id - 1)
 
     writer = result.writeStream.outputMode("complete").foreachBatch(run).option("checkpointLocation", checkpoint)
     return _finish(_trigger(writer, bounded).start(), bounded)
@@ -252,11 +259,20 @@ def snapshot_batch(spark: SparkSession, root: str, compact_every: int = COMPACT_
         updates = log_candidates(positioned_ledger(S.spread(batch), L.BALANCE))
         batches.write_attempt(merge_latest(updates.limit(0), updates), f"{root}/delta", batch_id)
         if compact_every and (batch_id + 1) % compact_every == 0:
-            batches.write_attempt(current_snapshot(spark, root), f"{root}/base", batch_id)
+            fold_snapshot(spark, root)
 
     return run
 
 
+def fold_snapshot(spark: SparkSession, root: str) -> None:
+    """Merge base and deltas into a new base; only then do the old base and the deltas expire."""
+    newest = max(batches.complete_attempts(spark, f"{root}/delta"), default=None)
+    if newest is not None:
+        batches.write_attempt(current_snapshot(spark, root), f"{root}/base", newest)
+        batches.expire(spark, f"{root}/base", newest - 1)
+        batches.expire(spark, f"{root}/delta", newest)
+
+
 def seed_snapshot(balances: DataFrame, root: str) -> None:
     """The ledger table's newest balances, as the base before the first batch."""
     seed = table_candidates(balances)

@@ -1,5 +1,6 @@
 """Streams equal batches across micro-batches, restarts and replays."""
 
+import os
 from collections import Counter
 
 import pytest
@@ -71,7 +72,8 @@ def test_snapshot_matches_batch_latest(spark, sf001, scratch):
         spark, dump_stream(spark, f"{scratch}/src", max_files_per_trigger=1), f"{scratch}/snap", f"{scratch}/ck",
         bounded=True, compact_every=2,
     )
-    assert sorted(batches.complete_attempts(spark, f"{scratch}/snap/base")) == [-1, 1]
+    assert sorted(batches.complete_attempts(spark, f"{scratch}/snap/base")) == [1]  # the seed and older deltas have expired
+    assert sorted(batches.complete_attempts(spark, f"{scratch}/snap/delta")) == [2]
     assert _ms(SI.read_balance_snapshot(spark, f"{scratch}/snap")) == _ms(positions.user_balance_latest(spark, sf001))
 
 
@@ -115,6 +117,38 @@ def test_replayed_attempt_is_read_once(spark, scratch):
     assert batches.read_latest(spark, f"{scratch}/t", before=1).count() == 2
 
 
+def test_many_batches_stay_in_few_folders(spark, scratch, monkeypatch):
+    monkeypatch.setattr(batches, "FAN", 3)
+    root = f"{scratch}/t"
+    for i in range(14):
+        batches.write_attempt(spark.createDataFrame([(i,)], "k int").coalesce(1), root, i)
+        assert batches.read_latest(spark, root).collect() == [(i,)]
+    assert sorted(r.k for r in batches.read_batches(spark, root).collect()) == list(range(14))
+    assert len(batches.complete_attempts(spark, root)) <= 6
+    assert len(os.listdir(f"{root}/_manifest")) <= 6  # two versions and their checksum files
+    batches.write_attempt(spark.createDataFrame([(5,)], "k int"), root, 5)  # long merged
+    assert batches.read_batches(spark, root).count() == 14
+
+
+def test_a_broken_rewrite_leaves_the_table_as_it_was(spark, scratch):
+    root = f"{scratch}/t"
+    for i in range(3):
+        batches.write_attempt(spark.createDataFrame([(1, i)], "k int, v int"), root, i)
+
+    def broken(rows):
+        return rows.select(F.raise_error(F.lit("disk is full")).cast("int").alias("k"))
+
+    with pytest.raises(Exception, match="disk is full"):
+        batches.rewrite(spark, root, broken)
+    assert batches.read_batches(spark, root).count() == 3
+    other = batches.Manifest(spark, root)
+    batches.rewrite(spark, root, lambda rows: rows.dropDuplicates(["k"]))
+    assert batches.read_batches(spark, root).count() == 1
+    with pytest.raises(Exception):  # a second writer with an outdated view changes nothing
+        other.switch([])
+    assert batches.read_batches(spark, root).count() == 1
+
+
 def test_fan_out_reports_gate_counts(spark, odd, scratch):
     _split_source(spark, odd, f"{scratch}/src")
     SI.start_fan_out(dump_stream(spark, f"{scratch}/src", max_files_per_trigger=1), f"{scratch}/out", f"{scratch}/ck", bounded=True)
