@@ -49,6 +49,13 @@ _FLAT = r"(?:[^'\"()]++|" + LITERAL + r")*+"
 _NESTED = r"(?:[^'\"()]++|" + LITERAL + r"|\(" + _FLAT + r"\))*+"
 BALANCED = r"(?:[^'\"()]++|" + LITERAL + r"|\(" + _NESTED + r"\))*+"
 
+# The text after the bracket that opens the column list, and after the one that opens the values.
+AFTER_LIST = r"(?s)\A(?:INSERT\sINTO\s)(?:[^(V]++|V(?!ALUES))*+\((.*)\z"
+AFTER_VALUES = r"(?s)\A(?:[^V]++|V(?!ALUES))*+VALUES[^(]*+\((.*)\z"
+
+# Brackets, quoted literals and runs of other characters, one per match; a quote that is never closed takes the rest.
+BRACKET_PIECES = r"(?s)" + LITERAL + r"|[()]|[^'\"()]++|['\"].*"
+
 # The column list: between the first "(" after the table name and its ")", if that "(" comes before VALUES.
 COLUMN_LIST = r"(?s)\AINSERT\sINTO\s(?:[^(V]++|V(?!ALUES))*+\((" + BALANCED + r")\)"
 

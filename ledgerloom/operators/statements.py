@@ -46,9 +46,40 @@ def ledger_label(stmt: Column) -> Column:
     return F.regexp_extract(stmt, P.ROUTE, 1)
 
 
+def _first_match(text: Column, pattern: str) -> Column:
+    return F.get(F.regexp_extract_all(text, F.lit(pattern), 1), 0)
+
+
+def inside_bracket(rest: Column) -> Column:
+    """What stands between an opening bracket, which ``rest`` follows, and its closing one, at any depth; null if it never closes."""
+    pieces = F.regexp_extract_all(rest, F.lit(P.BRACKET_PIECES), F.lit(0))
+
+    def step(at: Column, piece: Column) -> Column:
+        depth = at["depth"] + F.when(piece == "(", 1).when(piece == ")", -1).otherwise(0)
+        size = at["size"] + F.when(depth > 0, F.length(piece)).otherwise(0)
+        return F.when(at["depth"] == 0, at).otherwise(F.struct(depth.alias("depth"), size.alias("size")))
+
+    start = F.struct(F.lit(1).alias("depth"), F.lit(0).alias("size"))
+    return F.aggregate(pieces, start, step, lambda at: F.when(at["depth"] == 0, F.substr(rest, F.lit(1), at["size"])))
+
+
+def _closed_tuple(stmt: Column) -> Column:
+    rest = _first_match(stmt, P.AFTER_VALUES)
+    body = inside_bracket(rest)
+    return F.when(F.substr(rest, F.length(body) + 2).rlike(r"\A\s*\z"), body)
+
+
 def tuple_body(stmt: Column) -> Column:
-    """The VALUES tuple body, or null when there is no single closed tuple."""
-    return F.get(F.regexp_extract_all(stmt, F.lit(P.TUPLE), 1), 0)
+    """The VALUES tuple body, or null when there is no single closed tuple.
+
+    One pattern reads brackets up to three deep. Only statements that it can't read are counted through bracket by bracket.
+    """
+    return F.coalesce(_first_match(stmt, P.TUPLE), _closed_tuple(stmt))
+
+
+def column_list(stmt: Column) -> Column:
+    """The declared column list as written, or null when there is none or it never closes."""
+    return F.coalesce(_first_match(stmt, P.COLUMN_LIST), inside_bracket(_first_match(stmt, P.AFTER_LIST)))
 
 
 def split_values(body: Column) -> Column:

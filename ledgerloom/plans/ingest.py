@@ -130,8 +130,7 @@ def reject_reason_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def column_list_variants(spark: SparkSession, folder: str) -> DataFrame:
     routed = S.route_statements(engine_log(spark, folder))
-    cols = F.get(F.regexp_extract_all(F.col("stmt"), F.lit(P.COLUMN_LIST), 1), 0)
-    cleaned = F.regexp_replace(cols, r"[`\s]", "")
+    cleaned = F.regexp_replace(S.column_list(F.col("stmt")), r"[`\s]", "")
     return (
         routed.select("ledger", cleaned.alias("column_list"))
         .groupBy("ledger", "column_list")

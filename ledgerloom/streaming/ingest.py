@@ -23,7 +23,7 @@ from ledgerloom.plans.ingest import count_outcomes, exactly_once_balance, ledger
 from ledgerloom.plans.positions import KEY as BALANCE_KEY
 from ledgerloom.plans.positions import log_candidates, merge_latest, table_candidates
 from ledgerloom.sinks import batches
-from ledgerloom.sinks.jdbc import append_ledger
+from ledgerloom.sinks.jdbc import StagedBatch
 from ledgerloom.sources.tables import read_table
 from ledgerloom.sources.topic import HISTORY_TOPIC, engine_log_stream, subscribe
 
@@ -119,22 +119,45 @@ def start_fan_out(source: DataFrame, root: str, checkpoint: str, bounded: bool =
     return _finish(_trigger(writer, bounded).start(), bounded)
 
 
+def database_batch(url: str, root: str, stream: str, properties: dict[str, str] | None = None):
+    """foreachBatch: the fan-out's ledger rows to the database, rejects and gate counts to ``root``; each batch once.
+
+    The database's transaction comes last. A batch that it holds has thus been written
+    everywhere, and is skipped when the stream delivers it again.
+    """
+    ledgers = {ledger.name: ledger for ledger in L.LEDGERS}
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        staged = StagedBatch(batch.sparkSession, url, stream, batch_id, properties)
+        if staged.arrived():
+            return
+
+        def write(rows: DataFrame, name: str, batch_id: int) -> None:
+            if name in ledgers:
+                staged.stage(rows, ledgers[name])
+            else:
+                batches.write_attempt(rows, f"{root}/{name}", batch_id)
+
+        try:
+            fan_out_batch(root, write)(batch, batch_id)
+            staged.commit()
+        finally:
+            staged.discard()
+
+    return run
+
+
 def start_database_ingest(
     source: DataFrame, url: str, root: str, checkpoint: str, properties: dict[str, str] | None = None, bounded: bool = False
 ) -> StreamingQuery:
     """The fan-out into a database: ledger rows are appended to its three tables, rejects and gate counts go to ``root``.
 
-    A failed write to any table stops the query before the batch's offsets commit.
+    A failed write to any table stops the query before the batch's offsets commit, and
+    none of the three tables shows any of its rows. A restart from ``checkpoint`` tries
+    the batch again, so every log row arrives once. The checkpoint's path names the stream.
     """
-    ledgers = {ledger.name: ledger for ledger in L.LEDGERS}
-
-    def write(rows: DataFrame, name: str, batch_id: int) -> None:
-        if name in ledgers:
-            append_ledger(rows, url, ledgers[name], properties=properties)
-        else:
-            batches.write_attempt(rows, f"{root}/{name}", batch_id)
-
-    return start_fan_out(source, root, checkpoint, bounded, write)
+    writer = source.writeStream.foreachBatch(database_batch(url, root, checkpoint, properties)).option("checkpointLocation", checkpoint)
+    return _finish(_trigger(writer, bounded).start(), bounded)
 
 
 def read_gate_counts(spark: SparkSession, root: str) -> DataFrame:

@@ -123,3 +123,22 @@ def test_gate_counts_classify_records(spark):
     r = out[0]
     assert (r.seen, r.empty, r.passed, r.balance_rows, r.order_rows, r.deal_rows, r.rejects) == (4, 1, 2, 1, 1, 0, 1)
     assert ingest.gate_counts(make_records(spark, msgs)).schema.simpleString().startswith("struct<topic:string,hour:timestamp")
+
+
+def test_brackets_of_any_depth_stay_in_the_tuple(spark):
+    from pyspark.sql import functions as F
+
+    from ledgerloom.operators import statements as S
+
+    def nested(n):
+        return "f(" * n + "1, ')('" + ")" * n
+
+    bodies = [f"{nested(n)}, 'a)', {nested(2)}" for n in range(12)]
+    head = "INSERT INTO balance_history (`a`, b(10)) VALUES ("
+    good = [(f"{head}{b}) \n", b) for b in bodies]
+    bad = [f"{head}{b}), (2)" for b in bodies] + [f"{head}{b}" for b in bodies[4:]] + [f"{head}{nested(5)}, 'open)", "INSERT INTO balance_history"]
+    rows = spark.createDataFrame([*good, *[(b, None) for b in bad]], "stmt string, want string")
+    wrong = rows.select("stmt", "want", S.tuple_body(F.col("stmt")).alias("got")).where("NOT (got <=> want)").collect()
+    assert wrong == []
+    deep = spark.createDataFrame([(f"INSERT INTO order_history (a, {nested(n)}) VALUES (1)", f"a, {nested(n)}") for n in range(8)], "stmt string, want string")
+    assert deep.where(~S.column_list(F.col("stmt")).eqNullSafe(F.col("want"))).count() == 0

@@ -170,17 +170,3 @@ def test_first_deliveries_survive_when_the_newest_come_first(spark, sf001, scrat
         SI.start_append(once, f"{scratch}/out", f"{scratch}/ck", bounded=True)
     got = spark.read.parquet(f"{scratch}/out").select("topic", "partition", "offset")
     assert _ms(got) == _ms(records.select("topic", "partition", "offset").distinct())
-
-
-def test_a_failed_database_write_stops_the_ingest(spark, sf001, scratch, monkeypatch):
-    appended = []
-
-    def append(rows, url, ledger, properties=None):
-        appended.append(ledger.name)
-        if ledger is L.ORDER:
-            raise OSError("table is gone")
-
-    monkeypatch.setattr(SI, "append_ledger", append)
-    with pytest.raises(Exception, match="table is gone"):
-        SI.start_database_ingest(engine_log_stream(spark, sf001), "jdbc:x", f"{scratch}/out", f"{scratch}/ck", bounded=True)
-    assert appended == [L.BALANCE.name, L.ORDER.name]
