@@ -40,6 +40,12 @@ def unquote(x: Column) -> Column:
     return F.when(is_quoted(x), decoded).otherwise(x)
 
 
+def without_number_quotes(x: Column) -> Column:
+    """A quoted value of a number field as if it had no quotes; quoted NULL and quoted blanks keep theirs, so they still fail."""
+    inner = F.btrim(unquote(x), F.lit(P.TRIM_CHARS))
+    return F.when(is_quoted(x) & ~is_null_token(inner) & (inner != ""), inner).otherwise(x)
+
+
 def as_string(x: Column) -> Column:
     return F.when(~is_null_token(x), unquote(x))
 

@@ -24,6 +24,25 @@ from ledgerloom.ledgers import LAST, Ledger
 NO_TUPLE, ARITY, BAD_FIELD = "no_tuple", "arity", "bad_field"
 
 
+#: Versions of the rules by which statements are parsed. From ``QUOTED_NUMBERS`` on, number fields may stand in quotes.
+STRICT, QUOTED_NUMBERS = 1, 2
+NEWEST_RULES = QUOTED_NUMBERS
+#: Reasons that each version can turn into rows.
+MENDS = {QUOTED_NUMBERS: [BAD_FIELD]}
+
+
+def apply_rules(tokenized: DataFrame, rules: int) -> DataFrame:
+    """Tokenized statements with ``fields`` as this version of the rules reads them."""
+    if rules < QUOTED_NUMBERS:
+        return tokenized
+    numbers = F.lit(None)
+    for ledger in L.LEDGERS:
+        places = F.array(*[F.lit(f.pos) for f in ledger.fields if f.kind not in ("string", "detail")])
+        numbers = F.when(F.col("ledger") == ledger.name, places).otherwise(numbers)
+    read = F.transform("fields", lambda x, i: F.when(F.array_contains(F.col("_numbers"), i), V.without_number_quotes(x)).otherwise(x))
+    return tokenized.withColumn("_numbers", numbers).withColumn("fields", read).drop("_numbers")
+
+
 def _value(fields: Column, pos: int) -> Column:
     if pos == LAST:
         return F.try_element_at(fields, F.lit(-1))

@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from ledgerloom import ledgers as L
 from ledgerloom.operators import parse
+from ledgerloom.operators.combine import side_by_side
 from ledgerloom.operators import statements as S
 from ledgerloom.plans.archive import LINE_KEYS, archive_lines
 from ledgerloom.plans.ingest import engine_log, ledger_from_records, positioned_ledger
 from ledgerloom.plans.integrity import detail_fields
-from ledgerloom.session import work_folder
+from ledgerloom.functions.timecols import epoch_seconds
+from ledgerloom.session import materialize, work_folder
 from ledgerloom.sinks.batches import complete_attempts, read_batches, read_latest, write_attempt
 from ledgerloom.sources.tables import read_table
 
@@ -35,21 +37,33 @@ def ledger_table_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-#: Columns of ledger rows from several ledgers in one table, null where a ledger lacks them. Both orders and deals have a
-#: deal_stock, an amount and an asset; the asset is called quote_stock here.
-LEDGER_COLUMNS = (
-    "time create_time finish_time user_id deal_user_id asset business change balance detail btype market source t side role "
-    "deal_id order_id deal_order_id price amount taker_fee maker_fee deal_stock deal_money deal fee deal_fee platform stock quote_stock"
-).split()
+def arrival_lag(table: DataFrame, logged: DataFrame, ledger: L.Ledger) -> DataFrame:
+    """How far ``table`` trails the topic, per topic and partition, from ``logged`` rows with their position and record time.
 
+    A log row has arrived if the table holds its content. Both sides meet by content, each
+    content of the table once; the second look at the log needs one offset per partition.
+    """
+    once = logged.dropDuplicates([*S.POSITION, "stmt_idx"])
+    held = table.select(*ledger.columns).distinct().withColumn("held", F.lit(True))
+    same = reduce(lambda a, b: a & b, [F.col(f"l.{c}").eqNullSafe(F.col(f"t.{c}")) for c in ledger.columns])
+    rows = once.alias("l").join(held.alias("t"), same, "left").select(*S.POSITION, "timestamp", F.col("held").isNotNull().alias("arrived"))
+    per_record = rows.groupBy(*S.POSITION).agg(F.max("timestamp").alias("timestamp"), F.count(F.lit(1)).alias("rows"), F.max("arrived").alias("arrived"))
+    per_record = materialize(per_record, "arrivals")
+    newest = F.when(F.col("arrived"), F.col("offset"))
+    ends = per_record.groupBy("topic", "partition").agg(
+        F.max("offset").alias("end_offset"), F.max(newest).alias("written_offset"),
+        F.max_by("timestamp", "offset").alias("end_time"), F.max_by("timestamp", newest).alias("written_time"),
+    )
+    behind = F.sum(F.when(F.col("written_offset").isNull() | (F.col("offset") > F.col("written_offset")), F.col("rows")).otherwise(0))
+    counted = per_record.join(F.broadcast(ends), ["topic", "partition"]).groupBy(*ends.columns).agg(behind.alias("rows_behind"))
+    seconds = epoch_seconds(F.col("end_time")) - epoch_seconds(F.col("written_time"))
+    return counted.select(F.lit(ledger.name).alias("ledger"), "topic", "partition", "end_offset", "written_offset", "rows_behind", seconds.alias("seconds_behind"))
 
-def side_by_side(parts: dict[str, DataFrame], *first: str) -> DataFrame:
-    """Rows by ledger name as one table: ``ledger``, the ``first`` columns, and the columns of all ledgers."""
-    named = [
-        (rows.withColumnRenamed("deal_stock", "quote_stock") if name == L.DEAL.name else rows).withColumn("ledger", F.lit(name))
-        for name, rows in parts.items()
-    ]
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), named).select("ledger", *first, *LEDGER_COLUMNS)
+
+def database_ingest_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each of the overlapping ledger tables trails the topic."""
+    log = engine_log(spark, folder)
+    return reduce(DataFrame.unionByName, [arrival_lag(read_table(spark, folder, f"{x.name}_overlap"), positioned_ledger(log, x), x) for x in L.LEDGERS])
 
 
 def missing_rows(table: DataFrame, logged: DataFrame, ledger: L.Ledger) -> DataFrame:
@@ -97,9 +111,8 @@ def unsettled(deals: DataFrame, balances: DataFrame) -> DataFrame:
     """
     known = deals.where(F.col("user_id").isNotNull() & F.col("deal_id").isNotNull())
     needed = known.select("user_id", "deal_id", F.explode(F.array("stock", "deal_stock")).alias("asset"), F.lit(1).alias("deal"), F.lit(0).alias("change"))
-    details = detail_fields(balances).where(F.col("detail_deal_id").isNotNull()).select("id", F.col("detail_deal_id").alias("deal_id"))
-    changes = balances.where(F.col("user_id").isNotNull() & (F.col("business") == "trade")).join(details, "id")
-    moved = changes.select("user_id", "deal_id", "asset", F.lit(0).alias("deal"), F.lit(1).alias("change"))
+    changes = detail_fields(balances, "user_id", "asset").where("user_id IS NOT NULL AND detail_deal_id IS NOT NULL")
+    moved = changes.select("user_id", F.col("detail_deal_id").alias("deal_id"), "asset", F.lit(0).alias("deal"), F.lit(1).alias("change"))
     per_asset = needed.unionByName(moved).groupBy("user_id", "deal_id", "asset").agg(F.max("deal").alias("deal"), F.max("change").alias("change"))
     missing = F.col("asset").isNotNull() & (F.col("deal") > F.col("change"))
     per_deal = per_asset.groupBy("user_id", "deal_id").agg(

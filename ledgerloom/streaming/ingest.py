@@ -49,6 +49,11 @@ def _finish(query: StreamingQuery, bounded: bool) -> StreamingQuery:
     return query
 
 
+def run_batches(source: DataFrame, run: Callable[[DataFrame, int], None], checkpoint: str, bounded: bool = False) -> StreamingQuery:
+    """Hand each micro-batch of ``source`` to ``run``."""
+    return _finish(_trigger(source.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint), bounded).start(), bounded)
+
+
 # ---------------------------------------------------------------- append streams
 
 
