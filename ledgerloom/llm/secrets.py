@@ -125,9 +125,10 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     joined = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"], s["end"])), ",")
     base = F.filter("secrets", lambda s: s["kind"] < len(BASE))
     count = lambda keep: F.size(F.filter("secrets", keep)).cast("long")
+    of_kind = lambda k: count(lambda s: s["kind"] == k)  # a second parameter of the inner function would get the element's index
     return rows.select(
         "doc_id",
-        *[count(lambda s, k=k: s["kind"] == k).alias(f"n_{kind}") for k, kind in enumerate(BASE)],
+        *[of_kind(k).alias(f"n_{kind}") for k, kind in enumerate(BASE)],
         F.sha2(joined(base), 256).alias("base_sha256"),
         joined(F.col("secrets")).alias("spans"),
         count(lambda s: s["live"]).alias("n_live"),
