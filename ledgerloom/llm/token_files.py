@@ -16,8 +16,9 @@ from __future__ import annotations
 
 import json
 import os
+from array import array
 from collections.abc import Iterator
-from itertools import accumulate
+from itertools import accumulate, chain
 from zlib import crc32
 
 import numpy as np
@@ -40,7 +41,7 @@ BLOCK_IDS, LANES, CHECKPOINT = 1 << 18, 512, 256
 #: States stay between 2^31 and 2^63; a table has at least 2^16 slots, and 16 for each kind of id.
 LOW, LEAST_BITS = np.uint64(1 << 31), 16
 #: Texts of these letters need no normalisation but lower case, and are cut alike by every Unicode version.
-SETTLED = regex.compile(r"[\n\x20-\x7E\xA1-ʯ]*+")
+SETTLED = r"[\n\x20-\x7E\xA1-ʯ]"
 WORD = regex.compile(r"'(?:[stmd]|re|ve|ll)|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 REMEMBERED = 1 << 26
 
@@ -55,8 +56,10 @@ class WordIds:
         self.whole.no_truncation()
         self.whole.no_padding()
         self.pairs = Tokenizer.from_str(json.dumps(told | {"normalizer": None, "pre_tokenizer": None, "added_tokens": [], "truncation": None, "padding": None}))
-        self.added = [t["content"] for t in told["added_tokens"]]
+        starts = "".join(sorted({regex.escape(t["content"][0]) for t in told["added_tokens"]}))
+        self.settled = regex.compile(f"(?:(?![{starts}]){SETTLED})*+" if starts else f"{SETTLED}*+").fullmatch
         self.kind = np.dtype("<u2" if self.whole.get_vocab_size() <= 1 << 16 else "<u4")
+        self.code = "H" if self.kind.itemsize == 2 else "I"
         self.letters = dict(enumerate(byte_letters()))
         self.words: dict[str, bytes] = {}
         self.spans: dict[str, bytes] = {}
@@ -65,20 +68,32 @@ class WordIds:
     def __reduce__(self):
         return WordIds, (self.description,)
 
-    def _encode(self, tokenizer: Tokenizer, texts: list[str]) -> Iterator[tuple[str, bytes]]:
+    def _encode(self, tokenizer: Tokenizer, texts: list[str]) -> Iterator[bytes]:
         for at in range(0, len(texts), 10_000):
-            some = texts[at : at + 10_000]
-            for text, found in zip(some, tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                yield text, np.array(found.ids, dtype=self.kind).tobytes()
+            for found in tokenizer.encode_batch_fast(texts[at : at + 10_000], add_special_tokens=False):
+                yield array(self.code, found.ids).tobytes()
+
+    def _spelled(self, word: str) -> str:
+        return word if word.isascii() else word.encode().decode("latin-1").translate(self.letters)
+
+    def _words(self, span: str) -> tuple[str, ...] | list[str] | None:
+        """The words of a span, or null if only the library itself may cut it."""
+        if span.isascii() and span.isalpha():
+            return (span.lower(),)
+        return WORD.findall(span.lower()) if self.settled(span) else None
 
     def _learn(self, spans: list[str]) -> None:
         self.size += sum(map(len, spans)) + 64 * len(spans)
-        settled = {s: WORD.findall(s.lower()) for s in spans if SETTLED.fullmatch(s) and not any(a in s for a in self.added)}
-        spelled = {w: w if w.isascii() else w.encode().decode("latin-1").translate(self.letters) for ws in settled.values() for w in ws if w not in self.words}
-        ids = dict(self._encode(self.pairs, list(spelled.values())))
-        self.words |= {w: ids[s] for w, s in spelled.items()}
-        self.spans |= {s: b"".join(map(self.words.__getitem__, ws)) for s, ws in settled.items()}
-        self.spans |= self._encode(self.whole, [s for s in spans if s not in settled])
+        cut = list(map(self._words, spans))
+        new = list(set(chain.from_iterable(filter(None, cut))) - self.words.keys())
+        self.words.update(zip(new, self._encode(self.pairs, list(map(self._spelled, new)))))
+        known, others = self.words, []
+        for span, words in zip(spans, cut):
+            if words is None:
+                others.append(span)
+            else:
+                self.spans[span] = known[words[0]] if len(words) == 1 else b"".join([known[w] for w in words])
+        self.spans.update(zip(others, self._encode(self.whole, others)))
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text, ``kind`` each."""
