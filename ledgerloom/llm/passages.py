@@ -3,9 +3,7 @@
 Texts are cut into units at line breaks and sentence ends. A unit's digest is
 that of its words, without case and spacing. Digests are grouped over the whole
 corpus and the earliest unit of each stays, by doc_id and place. Every later copy
-is removed, neighbouring ones as one passage. Only what is shorter than
-``MIN_CHARS`` characters stays, such as a lone "Yes.", which is no passage.
-Characters measure texts alike whether or not they put spaces between words.
+is removed, however short, neighbouring ones as one passage.
 
 The earliest place of each digest is an aggregation, combined before the shuffle.
 Only digests that occur again are joined back; adaptive execution splits the
@@ -25,14 +23,13 @@ from pyspark.sql import functions as F
 from ledgerloom.session import materialize
 from ledgerloom.sources.tables import read_table
 
-MIN_CHARS = 10
 #: Chinese and Japanese sentences end without a space after the sign.
 UNIT = re.compile(r"[^\n]+?(?:[.!?]+(?=\s)|[。！？]+|$)", re.M)
 KEY = ["doc_id", "content"]
 
 
 def text_units(docs: DataFrame) -> DataFrame:
-    """(doc_id, content, pos, start, end, words, chars, digest) of every unit with a word; offsets in code points."""
+    """(doc_id, content, pos, start, end, words, digest) of every unit with a word; offsets in code points."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -42,17 +39,16 @@ def text_units(docs: DataFrame) -> DataFrame:
                 for unit in UNIT.finditer(text):
                     words = unit[0].lower().split()
                     if words:
-                        plain = " ".join(words)
-                        rows.append((doc, content, pos, *unit.span(), len(words), len(plain), md5(plain.encode("utf-8", "replace")).digest()))
+                        rows.append((doc, content, pos, *unit.span(), len(words), md5(" ".join(words).encode("utf-8", "replace")).digest()))
                         pos += 1
-            frame = pd.DataFrame(rows, columns=["doc_id", "content", "pos", "start", "end", "words", "chars", "digest"])
+            frame = pd.DataFrame(rows, columns=["doc_id", "content", "pos", "start", "end", "words", "digest"])
             yield frame.astype({"doc_id": "Int64"})
 
     texts = docs.where("text IS NOT NULL").select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("content"), "text")
-    return texts.mapInPandas(run, "doc_id long, content long, pos int, start int, end int, words int, chars int, digest binary")
+    return texts.mapInPandas(run, "doc_id long, content long, pos int, start int, end int, words int, digest binary")
 
 
-def repeated_passages(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
+def repeated_passages(docs: DataFrame) -> DataFrame:
     """(doc_id, content, start, end, words, first_doc_id): passages of ``docs(doc_id, text, ...)`` to remove.
 
     ``start`` and ``end`` are offsets in the original text, ``content`` tells texts
@@ -69,14 +65,14 @@ def repeated_passages(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     runs = again.withColumn("run", F.col("pos") - F.row_number().over(in_text)).groupBy(*KEY, "run")
     passages = runs.agg(
         F.min("start").alias("start"), F.max("end").alias("end"), F.sum("words").alias("words"),
-        F.min_by("first.doc_id", "pos").alias("first_doc_id"), F.sum("chars").alias("chars"),
+        F.min_by("first.doc_id", "pos").alias("first_doc_id"),
     )
-    return passages.where(F.col("chars") >= min_chars).drop("run", "chars")
+    return passages.drop("run")
 
 
-def without_repeats(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
+def without_repeats(docs: DataFrame) -> DataFrame:
     """Each row of ``docs`` as ``document``, its text ``kept`` and the ``removed`` ranges of the original text."""
-    ranges = repeated_passages(docs, min_chars).groupBy(*KEY).agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("removed"))
+    ranges = repeated_passages(docs).groupBy(*KEY).agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("removed"))
     rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("document")).alias("r")
     document, text = F.col("r.document"), F.col("document.text")
     same = document["doc_id"].eqNullSafe(F.col("p.doc_id")) & (F.xxhash64(document["text"]) == F.col("p.content"))

@@ -40,9 +40,9 @@ def _plain(rows):
         run, spans = [], []
         for a, b, words, again in [*parts, (0, 0, "", False)]:
             if again:
-                run.append((a, b, len(words)))
+                run.append((a, b))
             else:
-                if sum(n for *_, n in run) >= 10:
+                if run:
                     spans.append((run[0][0], run[-1][1]))
                 run = []
         out[key] = spans
@@ -61,7 +61,7 @@ def test_passages_match_a_plain_search(spark, rows):
         assert r.kept == (None if text is None else "".join(text[a:b] for a, b in zip(cuts[::2], cuts[1::2])))
 
 
-def test_every_later_copy_goes_unless_it_is_too_short(spark):
+def test_every_later_copy_goes_however_short(spark):
     # made-up texts: a menu line, a passage cut at both ends, sentences without spaces, and a short answer
     texts = [
         "Back to the top\nRed hills. Yes. The boat waits here. Nobody came today. Blue",
@@ -71,7 +71,7 @@ def test_every_later_copy_goes_unless_it_is_too_short(spark):
         "我们都很高兴。他昨天在河边看见一只白色的鸟。明天再来。",
     ]
     kept = {r.document.doc_id: r.kept for r in P.without_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
-    want = [texts[0], "\nGreen hills! A new one. boat waits here. Bl", texts[2], texts[3], "我们都很高兴。明天再来。"]
+    want = [texts[0], "\nGreen hills! A new one. boat waits here. Bl", "Quite new. And more", texts[3], "我们都很高兴。明天再来。"]
     assert [kept[i] for i in range(5)] == want
 
 
