@@ -37,7 +37,7 @@ from ledgerloom.sources.tables import read_table
 VOCABULARY = "word_bpe_49k.json"
 END = 2
 #: Ids in a block (more only for a longer document), ids coded at once, and lines of them between two checkpoints.
-BLOCK_IDS, LANES, CHECKPOINT = 1 << 18, 512, 256
+BLOCK_IDS, LANES, CHECKPOINT = 1 << 18, 1024, 128
 #: States stay between 2^31 and 2^63; a table has at least 2^16 slots, and 16 for each kind of id.
 LOW, LEAST_BITS = np.uint64(1 << 31), 16
 #: Texts of these letters need no normalisation but lower case, and are cut alike by every Unicode version.
@@ -135,8 +135,8 @@ class RangeCoder:
             written.append(state[over].astype("<u4"))
             size += len(written[-1])
             state = np.where(over, state >> np.uint64(32), state)
-            whole, rest = np.divmod(state, share[line])
-            state = (whole << bits) + rest + start[line]
+            whole = state // share[line]
+            state = (whole << bits) + state - whole * share[line] + start[line]
             if line % CHECKPOINT == 0:
                 points.insert(0, (state.astype("<u8").tobytes(), size))
         step = CHECKPOINT * lanes
