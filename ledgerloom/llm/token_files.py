@@ -100,7 +100,7 @@ class WordIds:
         if self.size > REMEMBERED:  # letters and entries remembered, so memory stays bounded
             self.words, self.spans, self.size = {}, {}, 0
         cut = [(t or "").replace("\n", " ").split(" ") for t in texts]
-        self._learn([s for s in set().union(*cut) if s not in self.spans])
+        self._learn(list(set().union(*cut).difference(self.spans)))
         return [b"".join(map(self.spans.__getitem__, spans)) for spans in cut]
 
 
@@ -109,6 +109,8 @@ class RangeCoder:
 
     def __init__(self, ids: np.ndarray, n: np.ndarray):
         self.ids, self.n = ids, n
+        self.place = np.zeros(int(ids.max(initial=0)) + 1, dtype=np.int32)
+        self.place[ids] = np.arange(len(ids))
         self.bits = max(LEAST_BITS, len(ids).bit_length() + 4)
         slots = 1 << self.bits
         share = [1 + int(x) * (slots - len(ids)) // int(n.sum()) for x in n.tolist()]
@@ -125,7 +127,7 @@ class RangeCoder:
         """A block of at least one id: ``words``, and of each checkpoint the lanes' ``states``, ``places`` in the words and ``sums``."""
         lanes = min(LANES, 1 + len(ids) // 64)
         lines = -(-len(ids) // lanes)
-        coded = np.searchsorted(self.ids, ids)
+        coded = self.place[ids]
         coded = np.concatenate([coded, np.full(lines * lanes - len(ids), self.n.argmax())]).reshape(lines, lanes)
         share, start = self.share[coded], self.start[coded]
         full, bits = share << np.uint64(63 - self.bits), np.uint64(self.bits)
