@@ -1,4 +1,4 @@
-"""Ledger tables against the log, the archive and each other: double ingestion, unsettled deals, the trade tape."""
+"""Ledger tables against the log, the archive and each other: double ingestion, altered amounts, unsettled deals, the trade tape."""
 
 from __future__ import annotations
 
@@ -37,6 +37,35 @@ def ledger_table_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def altered(table: DataFrame, logged: DataFrame, ledger: L.Ledger) -> DataFrame:
+    """(ledger, id, column_name, table_value, log_value): rows of ``table`` that equal a log row but for one money column.
+
+    Only log rows that share all other columns with an unlogged table row are looked at closely.
+    Each of those stands once per money column, with that column left out of the comparison, so
+    a join row is always a finding, however many amounts were booked at the same time.
+    """
+    money = [f.name for f in ledger.fields if f.kind == "money"]
+    plain = [c for c in ledger.columns if c not in money]
+    same = lambda columns: reduce(lambda a, b: a & b, [F.col(f"t.{c}").eqNullSafe(F.col(f"l.{c}")) for c in columns])
+    log = materialize(logged.select(*ledger.columns), "logged")
+    unlogged = materialize(table.select("id", *ledger.columns).alias("t").join(log.alias("l"), same(ledger.columns), "left_anti"), "unlogged")
+    near = log.alias("l").join(unlogged.select(*plain).distinct().alias("t"), same(plain), "left_semi").distinct()
+
+    def without_one(rows: DataFrame) -> DataFrame:
+        left_out = lambda m: [F.when(F.lit(c != m), F.col(c)).alias(c) for c in money]
+        each = F.explode(F.array(*[F.struct(F.lit(m).alias("column_name"), F.col(m).alias("value"), *left_out(m)) for m in money]))
+        return rows.select(*[c for c in rows.columns if c not in money], each.alias("m")).select("*", "m.*").drop("m")
+
+    found = without_one(unlogged).alias("t").join(without_one(near).alias("l"), same(["column_name", *ledger.columns]))
+    return found.select(F.lit(ledger.name).alias("ledger"), "t.id", "t.column_name", F.col("t.value").alias("table_value"), F.col("l.value").alias("log_value"))
+
+
+def altered_ledger_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of the overlapping ledger tables whose money value differs from what the engine logged."""
+    log = engine_log(spark, folder)
+    return reduce(DataFrame.unionByName, [altered(read_table(spark, folder, f"{x.name}_overlap"), ledger_from_records(log, x), x) for x in L.LEDGERS])
+
+
 def arrival_lag(table: DataFrame, logged: DataFrame, ledger: L.Ledger) -> DataFrame:
     """How far ``table`` trails the topic, per topic and partition, from ``logged`` rows with their position and record time.
 

@@ -1,6 +1,6 @@
 """Reconciliation jobs against plain Python over the odd tables."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pandas as pd
 import pytest
@@ -61,3 +61,22 @@ def test_second_backfill_of_a_target_appends_nothing(spark, odd, scratch):
         table = read_batches(spark, f"{scratch}/{ledger.name}")
         assert table.count() == given.count() + counts[ledger.name]
         assert given.select("id", *ledger.columns).exceptAll(table).count() == 0
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf001"])
+def test_altered_amounts(spark, request, folder):
+    path = request.getfixturevalue(folder)
+    want = set()
+    for ledger in L.LEDGERS:
+        money = [i for i, f in enumerate(ledger.fields) if f.kind == "money"]
+        logged = {tuple(r) for r in ledger_from_records(engine_log(spark, path), ledger).select(*ledger.columns).collect()}
+        but_one = defaultdict(set)
+        for r in logged:
+            for i in money:
+                but_one[i, r[:i] + r[i + 1:]].add(r[i])
+        for r in spark.read.parquet(f"{path}/{ledger.name}_overlap.parquet").select("id", *ledger.columns).collect():
+            row = tuple(r)[1:]
+            if row not in logged:
+                want |= {(ledger.name, r.id, ledger.columns[i], row[i], v) for i in money for v in but_one[i, row[:i] + row[i + 1:]]}
+    got = [tuple(r) for r in reconcile.altered_ledger_rows(spark, path).collect()]
+    assert want and len(got) == len(want) and set(got) == want
