@@ -1,28 +1,38 @@
 """Exact order statistics per group, without gathering a group in one task.
 
-An approximate percentile, which merges small summaries, brackets the wanted rank.
-Rows below the bracket are only counted; the few distinct values inside it are
-ranked. Values are compared as they are, so decimals keep every digit.
+Distinct values are counted, then ranked by running totals over ranges of values, so a
+group with very many values spans many ranges. Values are compared as they are, so
+decimals keep every digit.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: The bracket reaches this far to both sides, well beyond the percentile's own error of 1 / ACCURACY.
-MARGIN, ACCURACY = 0.002, 10_000
-
-
-def nearest_rank(rows: DataFrame, group: str, value: str, percent: int) -> DataFrame:
-    """(group, threshold): the ceil(percent / 100 * n)-th smallest of the n non-null values of each group."""
-    near = F.col(value).cast("double")
-    bounds = F.array(F.lit(max(0.0, percent / 100 - MARGIN)), F.lit(min(1.0, percent / 100 + MARGIN)))
-    bracket = rows.groupBy(group).agg(F.percentile_approx(near, bounds, ACCURACY).alias("b"), F.count(value).alias("n"))
-    counts = rows.where(F.col(value).isNotNull()).groupBy(group, value).agg(F.count(F.lit(1)).alias("copies")).join(bracket, group)
-    below = F.sum(F.when(near < F.col("b")[0], F.col("copies")).otherwise(0))
-    skipped = counts.groupBy(group).agg(below.alias("below"))
-    inside = counts.where((near >= F.col("b")[0]) & (near <= F.col("b")[1])).join(skipped, group)
-    up_to = F.col("below") + F.sum("copies").over(Window.partitionBy(group).orderBy(value))
-    wanted = F.expr(f"(n * {percent} + 99) div 100")
-    return inside.withColumn("up_to", up_to).where(F.col("up_to") >= wanted).groupBy(group).agg(F.min(value).alias("threshold"))
+from ledgerloom.operators.ordered import in_ranges, running
+
+
+def _ranked(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Each distinct non-null ``value`` of a group with ``up_to``, how many are no larger, and ``n``, how many there are."""
+    counts = rows.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("copies"))
+    ranged = in_ranges(counts, keys, [value], "ranks")
+    sizes = ranged.groupBy(*keys).agg(F.sum("copies").alias("n"))
+    return running(ranged, keys, [value], {"up_to": ("sum", "copies")}).join(sizes, list(keys))
+
+
+def _smallest(value: str, rank: str):
+    return F.min(F.when(F.col("up_to") >= F.expr(rank), F.col(value)))
+
+
+def nearest_rank(rows: DataFrame, keys: Sequence[str], value: str, percent: int) -> DataFrame:
+    """(keys, threshold): the ceil(percent / 100 * n)-th smallest of the n non-null values of each group; keys are never null."""
+    return _ranked(rows, keys, value).groupBy(*keys).agg(_smallest(value, f"(n * {percent} + 99) div 100").alias("threshold"))
+
+
+def medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """(keys, median): the middle value of each group, or the mean of the middle two, as a double; keys are never null."""
+    low, high = (_smallest(value, rank).cast("double") for rank in ("(n + 1) div 2", "n div 2 + 1"))
+    return _ranked(rows, keys, value).groupBy(*keys).agg(((low + high) / 2).alias("median"))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.timecols import utc_day, utc_hour, utc_minute
 from ledgerloom.operators.dedupe import distinct_content, one_row_per_deal
+from ledgerloom.operators.ranks import medians
 from ledgerloom.sources.tables import read_table
 
 
@@ -154,16 +155,14 @@ FROM rows WHERE market IS NOT NULL AND time IS NOT NULL GROUP BY ALL
 def price_outliers(deals: DataFrame, tolerance: float = 0.05) -> DataFrame:
     """Deals priced more than ``tolerance`` away from their market-hour median.
 
-    The median is an exact percentile per market and hour, aggregated with
-    map-side partial buffers; the per-hour medians are joined back on
-    (market, hour), and adaptive execution picks the join strategy from the
-    measured size of the median table.
+    The medians are exact and joined back on (market, hour); adaptive execution
+    picks the join strategy from their measured size.
     """
     hour = F.floor(F.col("time") / 3600)
     keyed = deals.select("deal_id", "market", "time", "price", hour.alias("_h"))
-    medians = keyed.groupBy("market", "_h").agg(F.median(F.col("price").cast("double")).alias("median_price"))
+    middle = medians(keyed, ["market", "_h"], "price").withColumnRenamed("median", "median_price")
     price = F.col("price").cast("double")
-    joined = keyed.join(medians, ["market", "_h"])
+    joined = keyed.join(middle, ["market", "_h"])
     return joined.where(
         (F.col("median_price") > 0) & (F.abs(price - F.col("median_price")) > tolerance * F.col("median_price"))
     ).select(

@@ -1,12 +1,13 @@
 """Results worked out by hand where doubles or wide sums would lose digits."""
 
+import statistics
 from decimal import Decimal as D
 from decimal import getcontext
 
 from ledgerloom.functions.decimals import signed_sum
 from ledgerloom.functions.timecols import utc_day, utc_hour
 from ledgerloom.functions.values import as_double
-from ledgerloom.operators.ranks import nearest_rank
+from ledgerloom.operators.ranks import medians, nearest_rank
 from ledgerloom.plans import integrity, market
 from pyspark.sql import functions as F
 
@@ -32,10 +33,21 @@ def test_a_break_between_large_balances_is_reported(spark):
 def test_the_rank_is_exact_among_values_that_are_equal_as_doubles(spark):
     sizes = [D("12345.678901234567000000") + i * TINY for i in range(250)] + [D(1)] * 750
     df = spark.createDataFrame([("A", s) for s in sizes] + [("B", D(3)), ("B", None)], "asset string, size decimal(38,18)")
-    got = {r.asset: r.threshold for r in nearest_rank(df, "asset", "size", 99).collect()}
+    got = {r.asset: r.threshold for r in nearest_rank(df, ["asset"], "size", 99).collect()}
     assert got == {"A": sorted(sizes)[989], "B": D(3)}
 
 
+def test_medians_of_a_group_that_spans_many_ranges(spark):
+    prices = {("A", 1): [D(i * 7919 % 20011) for i in range(20000)], ("A", 2): [D(4), D(9)], ("B", 1): [D(5), D(5), D(8), None], ("B", 2): [D(1)] * 3 + [D(2)] * 3}
+    df = spark.createDataFrame([(*k, p) for k, ps in prices.items() for p in ps], "market string, hour int, price decimal(38,18)")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = {(r.market, r.hour): r.median for r in medians(df, ["market", "hour"], "price").collect()}
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert got == {k: float(statistics.median([p for p in ps if p is not None])) for k, ps in prices.items()}
+
+
 def test_quantiles_are_real_prices(spark):
     prices = [D("12347.123456789012345678") + i * TINY for i in range(30)]
     rows = [(D(i), "M", 0.0, p, D(1)) for i, p in enumerate(prices)]
