@@ -2,8 +2,9 @@
 
 Two words are alike when they share gapped letter triples: triples in order, with
 letters between them, each gap letter costing weight (the subsequence kernel of
-Lodhi et al., 2002). An insult with a letter put in, left out or split by signs
-stays close to itself. Labelled documents give the landmarks, the words that tell
+Lodhi et al., 2002), and more so when they begin and end alike. An insult with letters
+put in, left out or split by signs stays close to itself, and a word that only holds
+a part of it doesn't. Labelled documents give the landmarks, the words that tell
 toxic texts from others. A text is described by the closest word it has to each
 landmark, mapped through the landmarks' own kernel matrix (Nyström), and a linear
 support vector machine separates these descriptions. Its margin is turned into a
@@ -31,8 +32,10 @@ TRAINING_DOCUMENTS = 20_000
 LANDMARKS = 96
 #: Letters that a triple may span, and the weight of each further letter of span.
 SPAN, DECAY = 5, 0.6
-#: Words less alike than this count as unlike.
-LEAST = 0.6
+#: Two words keep this share of their likeness if neither their first nor their last letters are the same.
+MIDDLE = 0.2
+#: Words less alike than this count as unlike; short insults with two letters put in reach it.
+LEAST = 0.3
 TOXIC = 0.3
 BUCKETS = 1 << 18
 SIGNS = re.compile(r"[\W\d_]+")
@@ -60,6 +63,7 @@ class Landmarks:
         for j, (triples, weights) in enumerate(found):
             np.add.at(self.table[:, j], self.place[triples[weights > 0]], weights[weights > 0])
         self.table /= np.maximum(np.linalg.norm(self.table, axis=0), 1e-9)
+        self.first, self.last = (np.array([w[at] for w in words], dtype="<U1") for at in (0, -1))
 
     @staticmethod
     def _triples(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -74,6 +78,11 @@ class Landmarks:
             weights.append(np.where(codes[:, b : n + b] > 0, np.float32(DECAY ** (b - 2)), np.float32(0)))
         return np.concatenate(triples, axis=1), np.concatenate(weights, axis=1)
 
+    def ends(self, word: str) -> np.ndarray:
+        """How far the outer letters of ``word`` agree with those of each landmark."""
+        same = (self.first == word[0]).astype(np.float32) + (self.last == word[-1])
+        return MIDDLE + (1 - MIDDLE) / 2 * same
+
     def alike(self, words: list[str]) -> Iterator[tuple[str, np.ndarray]]:
         """Each word that is like some landmark, with its kernel value to each."""
         by_size = defaultdict(list)
@@ -90,7 +99,7 @@ class Landmarks:
                 for i in near:
                     own, value = np.unique(triples[i], return_inverse=True)
                     total = np.bincount(value, weights=weights[i])
-                    kernel = total.astype(np.float32) @ self.table[self.place[own]] / np.sqrt((total**2).sum())
+                    kernel = total.astype(np.float32) @ self.table[self.place[own]] / np.sqrt((total**2).sum()) * self.ends(some[i])
                     if kernel.max() >= LEAST:
                         yield some[i], np.where(kernel >= LEAST, kernel, 0)
 
@@ -105,7 +114,8 @@ class Landmarks:
 
     def spread(self) -> np.ndarray:
         """The Nyström map: the inverse square root of the landmarks' kernel matrix."""
-        values, vectors = np.linalg.eigh(self.table.T.astype(float) @ self.table)
+        kernel = self.table.T.astype(float) @ self.table * np.array([self.ends(w) for w in self.words])
+        values, vectors = np.linalg.eigh(kernel)
         return vectors @ np.diag(1 / np.sqrt(np.maximum(values, 0.05))) @ vectors.T
 
 
@@ -164,7 +174,8 @@ def learn(labelled: DataFrame) -> Scorer:
     rows = rows.select("label", array_to_vector("x").alias("features")).coalesce(8).cache()
     machine = LinearSVC(regParam=1e-4, maxIter=60, standardization=False).fit(rows)
     weights = machine.coefficients.toArray()
-    margins = LogisticRegression(maxIter=40).fit(machine.transform(rows).select("label", F.col("rawPrediction").alias("features")))
+    # the penalty keeps the curve from becoming a step where training texts are told apart without error
+    margins = LogisticRegression(maxIter=40, regParam=1e-3).fit(machine.transform(rows).select("label", F.col("rawPrediction").alias("features")))
     curve = margins.coefficients.toArray()
     rows.unpersist()
     slope = float(curve[1] - curve[0])  # the raw prediction holds the margin and its opposite
