@@ -36,6 +36,8 @@ SPAN = 400
 #: Length of the strings whose smallest hash keys a window.
 INNER = 64
 SHARD_BYTES = 1 << 20
+#: Segments are handed on once this much text has been cut, so that long texts don't add up.
+CUT_BYTES = 1 << 22
 LETTERS = np.random.default_rng(1).integers(1, 1 << 63, 256, dtype=np.uint64)
 BASE = 0x9E3779B97F4A7C15
 KEY = ["doc_id", "content"]
@@ -73,34 +75,47 @@ def segments(data: bytes, span: int, inner: int) -> Iterator[tuple[int, int, int
         yield int(least[a].astype(np.int64)), a, b, bool(inside.sum() > 1)
 
 
+def _prefix_ranks(letters: np.ndarray) -> list[tuple[int, np.ndarray]]:
+    """(length, rank of each suffix by its first ``length`` letters), for growing lengths until all ranks differ.
+
+    Each step joins as many ranks as fit into one integer, so few sorts are needed.
+    """
+    n = len(letters)
+    levels = [(1, np.cumsum(np.bincount(letters) > 0)[letters] - 1)]
+    while levels[-1][1].max() < n - 1:
+        step, rank = levels[-1]
+        base = int(rank.max()) + 2
+        ways = 62 // base.bit_length()
+        joined = rank.copy()
+        for i in range(1, ways):
+            joined *= base
+            joined[: max(0, n - i * step)] += rank[i * step :] + 1
+        order = np.argsort(joined)
+        rank = np.empty(n, dtype=np.int64)
+        rank[order] = np.concatenate(([0], np.cumsum(np.diff(joined[order]) > 0)))
+        levels.append((step * ways, rank))
+    return levels
+
+
 def longest_matches(texts: list[bytes]) -> list[np.ndarray]:
     """For every position of every text, the length of the longest string there that starts at another position too."""
     ends = np.cumsum([len(t) + 1 for t in texts]) - 1
     letters = np.frombuffer(b"\0".join(texts) + b"\0", np.uint8).astype(np.int64) + len(texts)
     letters[ends] = np.arange(len(texts))  # every text ends in a letter of its own, so no match crosses it
     n = len(letters)
-    ranks, step = [np.unique(letters, return_inverse=True)[1]], 1
-    while ranks[-1].max() < n - 1:
-        after = np.zeros(n, dtype=np.int64)
-        after[:-step] = ranks[-1][step:] + 1
-        pairs = ranks[-1] * (n + 1) + after
-        order = np.argsort(pairs)
-        rank = np.empty(n, dtype=np.int64)
-        rank[order] = np.concatenate(([0], np.cumsum(np.diff(pairs[order]) > 0)))
-        ranks.append(rank)
-        step *= 2
+    levels = _prefix_ranks(letters)
     suffixes = np.empty(n, dtype=np.int64)
-    suffixes[ranks[-1]] = np.arange(n)
+    suffixes[levels[-1][1]] = np.arange(n)
     before = letters[suffixes - 1]
     new_run = np.flatnonzero(before[1:] != before[:-1]) + 1
 
     def common(a: np.ndarray, b: np.ndarray) -> np.ndarray:
         length = np.zeros(len(a), dtype=np.int64)
-        for level in range(len(ranks) - 1, -1, -1):
-            x, y = a + length, b + length
-            same = (x < n) & (y < n)
-            same[same] = ranks[level][x[same]] == ranks[level][y[same]]
-            length[same] += 1 << level
+        for (step, rank), (longer, _) in zip(levels[-2::-1], levels[:0:-1]):
+            pairs = np.arange(len(a))
+            for _ in range(longer // step - 1):  # only pairs that agreed so far can agree in the next ``step`` letters
+                pairs = pairs[rank[a[pairs] + length[pairs]] == rank[b[pairs] + length[pairs]]]
+                length[pairs] += step
         return length
 
     sampled = common(suffixes[new_run], suffixes[new_run - 1])
@@ -137,12 +152,19 @@ def text_segments(docs: DataFrame, span: int, inner: int) -> DataFrame:
 def _contested_texts(docs: DataFrame, places: DataFrame, span: int) -> DataFrame:
     """``places`` with the bytes of each segment, cut out of its document once."""
 
+    columns = ["doc_id", "content", "key", "again", "first", "last", "bytes"]
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
+            rows, size = [], 0
             for doc, content, text, found in zip(batch["doc_id"], batch["content"], batch["text"], batch["found"]):
                 data = text.encode("utf-8", "replace")
-                rows = [(doc, content, p["key"], p["again"], p["first"], p["last"], data[p["first"] : p["last"] + span - 1]) for p in found]
-                yield pd.DataFrame(rows, columns=["doc_id", "content", "key", "again", "first", "last", "bytes"]).astype({"doc_id": "Int64"})
+                rows += [(doc, content, p["key"], p["again"], p["first"], p["last"], data[p["first"] : p["last"] + span - 1]) for p in found]
+                size += len(data)
+                if size > CUT_BYTES:
+                    yield pd.DataFrame(rows, columns=columns).astype({"doc_id": "Int64"})
+                    rows, size = [], 0
+            yield pd.DataFrame(rows, columns=columns).astype({"doc_id": "Int64"})
 
     per_text = places.groupBy(*KEY).agg(F.collect_list(F.struct("key", "again", "first", "last")).alias("found")).alias("p")
     texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("content"), "text").alias("t")
