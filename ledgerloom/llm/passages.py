@@ -6,8 +6,8 @@ corpus and the earliest unit of each stays, by doc_id and place. Every later cop
 is removed, however short, neighbouring ones as one passage.
 
 The earliest place of each digest is an aggregation, combined before the shuffle.
-Only digests that occur again are joined back; adaptive execution splits the
-partition of a sentence that a large share of all documents holds.
+Only digests that occur again are joined back: the few that make up a large share
+of all units by a lookup in every task, the others by digest.
 """
 
 from __future__ import annotations
@@ -26,6 +26,8 @@ from ledgerloom.sources.tables import read_table
 #: Chinese and Japanese sentences end without a space after the sign.
 UNIT = re.compile(r"[^\n]+?(?:[.!?]+(?=\s)|[。！？]+|$)", re.M)
 KEY = ["doc_id", "content"]
+#: Units that make up more than one in so many are looked up in every task instead of being gathered by digest.
+COMMON = 2000
 
 
 def text_units(docs: DataFrame) -> DataFrame:
@@ -58,9 +60,15 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     columns are ignored.
     """
     units = materialize(text_units(docs), "text-units")
+    total = units.count()
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), *KEY, "pos")
-    firsts = units.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last")
-    again = units.join(firsts.select("digest", "first"), "digest").where(place != F.col("first")).dropDuplicates([*KEY, "pos"])
+    kinds = units.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last"), F.count(F.lit(1)).alias("n"))
+    firsts = materialize(kinds.where("first != last").select("digest", "first", "n"), "first-places")
+    # at most COMMON units can hold so large a share, so every task gets their first places and none gets all their copies
+    common = F.broadcast(firsts.where(F.col("n") * COMMON > total).select("digest", "first"))
+    rare = firsts.where(F.col("n") * COMMON <= total).select("digest", "first")
+    found = units.join(common, "digest").unionByName(units.join(common, "digest", "left_anti").join(rare, "digest"))
+    again = found.where(place != F.col("first")).dropDuplicates([*KEY, "pos"])
     in_text = Window.partitionBy(*KEY).orderBy("pos")
     runs = again.withColumn("run", F.col("pos") - F.row_number().over(in_text)).groupBy(*KEY, "run")
     passages = runs.agg(

@@ -49,7 +49,9 @@ def _plain(rows):
     return out
 
 
-def test_passages_match_a_plain_search(spark, rows):
+@pytest.mark.parametrize("common", [1, 60, 100_000])
+def test_passages_match_a_plain_search(spark, rows, common, monkeypatch):
+    monkeypatch.setattr(P, "COMMON", common)  # no sentence, a few or all of them are looked up in every task
     want = _plain(rows)
     got = P.without_repeats(spark.createDataFrame(rows, SCHEMA)).collect()
     assert len(got) == len(rows) and sum(map(bool, want.values())) > 30
