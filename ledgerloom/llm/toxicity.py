@@ -64,6 +64,11 @@ class Landmarks:
             np.add.at(self.table[:, j], self.place[triples[weights > 0]], weights[weights > 0])
         self.table /= np.maximum(np.linalg.norm(self.table, axis=0), 1e-9)
         self.first, self.last = (np.array([w[at] for w in words], dtype="<U1") for at in (0, -1))
+        self.most = {}  # by first and last letter: the largest value of each triple over the landmarks that have it
+        for at, own in ((0, self.first), (-1, self.last)):
+            letters = {letter: i for i, letter in enumerate(np.unique(own).tolist(), 1)}
+            most = [np.zeros(len(self.table), dtype=np.float32), *(self.table[:, own == letter].max(axis=1) for letter in letters)]
+            self.most[at] = letters, np.array(most)
 
     @staticmethod
     def _triples(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -83,6 +88,21 @@ class Landmarks:
         same = (self.first == word[0]).astype(np.float32) + (self.last == word[-1])
         return MIDDLE + (1 - MIDDLE) / 2 * same
 
+    def _reach(self, words: list[str], places: np.ndarray, weights: np.ndarray, at: int) -> np.ndarray:
+        """For each word, no less than its product with any landmark that has the same first (0) or last (-1) letter."""
+        letters, most = self.most[at]
+        return (weights * most[np.array([letters.get(w[at], 0) for w in words])[:, None], places]).sum(axis=1)
+
+    def _candidates(self, words: list[str], places: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """Rows of all words whose kernel value to some landmark can reach ``LEAST``.
+
+        As ``MIDDLE`` is below ``LEAST``, they share the first or last letter with the landmark. A word's norm is
+        least if none of its triples repeats, so that norm bounds the kernel values from above.
+        """
+        least = (LEAST - 1e-4) * np.sqrt((weights**2).sum(axis=1))
+        first, last = (self._reach(words, places, weights, at) for at in (0, -1))
+        return np.flatnonzero((np.minimum(first, last) >= least) | (np.maximum(first, last) * (1 + MIDDLE) / 2 >= least))
+
     def alike(self, words: list[str]) -> Iterator[tuple[str, np.ndarray]]:
         """Each word that is like some landmark, with its kernel value to each."""
         by_size = defaultdict(list)
@@ -94,9 +114,7 @@ class Landmarks:
                 some = group[at : at + step]
                 triples, weights = self._triples(some)
                 places = self.place[triples]
-                norm = (weights**2).sum(axis=1)
-                near = np.flatnonzero(((weights**2) * (places > 0)).sum(axis=1) >= LEAST**2 * norm)
-                for i in near:
+                for i in self._candidates(some, places, weights):
                     own, value = np.unique(triples[i], return_inverse=True)
                     total = np.bincount(value, weights=weights[i])
                     kernel = total.astype(np.float32) @ self.table[self.place[own]] / np.sqrt((total**2).sum()) * self.ends(some[i])
