@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -47,7 +48,7 @@ def altered(table: DataFrame, logged: DataFrame, ledger: L.Ledger) -> DataFrame:
     money = [f.name for f in ledger.fields if f.kind == "money"]
     plain = [c for c in ledger.columns if c not in money]
     same = lambda columns: reduce(lambda a, b: a & b, [F.col(f"t.{c}").eqNullSafe(F.col(f"l.{c}")) for c in columns])
-    log = materialize(logged.select(*ledger.columns), "logged")
+    log = logged.select(*ledger.columns)
     unlogged = materialize(table.select("id", *ledger.columns).alias("t").join(log.alias("l"), same(ledger.columns), "left_anti"), "unlogged")
     near = log.alias("l").join(unlogged.select(*plain).distinct().alias("t"), same(plain), "left_semi").distinct()
 
@@ -60,10 +61,16 @@ def altered(table: DataFrame, logged: DataFrame, ledger: L.Ledger) -> DataFrame:
     return found.select(F.lit(ledger.name).alias("ledger"), "t.id", "t.column_name", F.col("t.value").alias("table_value"), F.col("l.value").alias("log_value"))
 
 
+def parsed_log(spark: SparkSession, folder: str, keep: Sequence[str] = ()) -> DataFrame:
+    """Every statement of the log that gives a ledger row, parsed once for all three ledgers; ``rows_of`` reads one of them."""
+    statements = S.tokenized_statements(engine_log(spark, folder), keep=keep)
+    return materialize(parse.parse_all(statements, [*keep, "stmt_idx"]).where("reason IS NULL"), "parsed")
+
+
 def altered_ledger_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Rows of the overlapping ledger tables whose money value differs from what the engine logged."""
-    log = engine_log(spark, folder)
-    return reduce(DataFrame.unionByName, [altered(read_table(spark, folder, f"{x.name}_overlap"), ledger_from_records(log, x), x) for x in L.LEDGERS])
+    log = parsed_log(spark, folder)
+    return reduce(DataFrame.unionByName, [altered(read_table(spark, folder, f"{x.name}_overlap"), parse.rows_of(log, x), x) for x in L.LEDGERS])
 
 
 def arrival_lag(table: DataFrame, logged: DataFrame, ledger: L.Ledger) -> DataFrame:

@@ -6,6 +6,7 @@ import pandas as pd
 import pytest
 
 from ledgerloom import ledgers as L
+from ledgerloom.operators import statements as S
 from ledgerloom.plans import reconcile
 from ledgerloom.plans.ingest import engine_log, ledger_from_records
 from ledgerloom.sinks.batches import read_batches
@@ -80,3 +81,10 @@ def test_altered_amounts(spark, request, folder):
                 want |= {(ledger.name, r.id, ledger.columns[i], row[i], v) for i in money for v in but_one[i, row[:i] + row[i + 1:]]}
     got = [tuple(r) for r in reconcile.altered_ledger_rows(spark, path).collect()]
     assert want and len(got) == len(want) and set(got) == want
+
+
+@pytest.mark.parametrize("job", [reconcile.altered_ledger_rows])
+def test_log_is_parsed_once_for_all_ledgers(spark, odd, monkeypatch, job):
+    calls, parse = [], S.tokenized_statements
+    monkeypatch.setattr(S, "tokenized_statements", lambda *args, **kwargs: calls.append(1) or parse(*args, **kwargs))
+    assert job(spark, odd).count() > 0 and len(calls) == 1
