@@ -98,8 +98,11 @@ def arrival_lag(table: DataFrame, logged: DataFrame, ledger: L.Ledger) -> DataFr
 
 def database_ingest_lag(spark: SparkSession, folder: str) -> DataFrame:
     """How far each of the overlapping ledger tables trails the topic."""
-    log = engine_log(spark, folder)
-    return reduce(DataFrame.unionByName, [arrival_lag(read_table(spark, folder, f"{x.name}_overlap"), positioned_ledger(log, x), x) for x in L.LEDGERS])
+    keep = [*S.POSITION, "timestamp"]
+    log = parsed_log(spark, folder, keep)
+    return reduce(DataFrame.unionByName, [
+        arrival_lag(read_table(spark, folder, f"{x.name}_overlap"), parse.rows_of(log, x, [*keep, "stmt_idx"]), x) for x in L.LEDGERS
+    ])
 
 
 def missing_rows(table: DataFrame, logged: DataFrame, ledger: L.Ledger) -> DataFrame:

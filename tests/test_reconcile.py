@@ -83,7 +83,7 @@ def test_altered_amounts(spark, request, folder):
     assert want and len(got) == len(want) and set(got) == want
 
 
-@pytest.mark.parametrize("job", [reconcile.altered_ledger_rows])
+@pytest.mark.parametrize("job", [reconcile.altered_ledger_rows, reconcile.database_ingest_lag])
 def test_log_is_parsed_once_for_all_ledgers(spark, odd, monkeypatch, job):
     calls, parse = [], S.tokenized_statements
     monkeypatch.setattr(S, "tokenized_statements", lambda *args, **kwargs: calls.append(1) or parse(*args, **kwargs))
