@@ -16,13 +16,15 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from array import array
 from collections.abc import Iterator
-from itertools import accumulate, chain
+from itertools import accumulate, pairwise
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -40,8 +42,11 @@ BLOCK_IDS, LANES, CHECKPOINT = 1 << 18, 1024, 128
 #: States stay between 2^31 and 2^63; a table has at least 2^16 slots, and 16 for each kind of id.
 LOW, LEAST_BITS = np.uint64(1 << 31), 16
 #: Texts of these letters need no normalisation but lower case, and are cut alike by every Unicode version.
-SETTLED = r"[\n\x20-\x7E\xA1-ʯ]"
-WORD = regex.compile(r"'(?:[stmd]|re|ve|ll)|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
+SETTLED = {"\n", *map(chr, [*range(0x20, 0x7F), *range(0xA1, 0x2B0)])}
+#: Words, and the line breaks between spans.
+WORD = regex.compile(r"'(?:[stmd]|re|ve|ll)|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+|\n")
+#: Words that the library encodes as one text, since each text costs as much as several words.
+TOGETHER = 500
 REMEMBERED = 1 << 26
 
 
@@ -54,9 +59,10 @@ class WordIds:
         self.whole = Tokenizer.from_str(description)
         self.whole.no_truncation()
         self.whole.no_padding()
-        self.pairs = Tokenizer.from_str(json.dumps(told | {"normalizer": None, "pre_tokenizer": None, "added_tokens": [], "truncation": None, "padding": None}))
-        starts = "".join(sorted({regex.escape(t["content"][0]) for t in told["added_tokens"]}))
-        self.settled = regex.compile(f"(?:(?![{starts}]){SETTLED})*+" if starts else f"{SETTLED}*+").fullmatch
+        plain = {"normalizer": None, "pre_tokenizer": {"type": "WhitespaceSplit"}, "added_tokens": [], "truncation": None, "padding": None}
+        self.pairs = Tokenizer.from_str(json.dumps(told | plain))
+        starts = {t["content"][0] for t in told["added_tokens"]}
+        self.settled = re.compile(f"[{re.escape(''.join(SETTLED - starts))}]*").fullmatch
         self.kind = np.dtype("<u2" if self.whole.get_vocab_size() <= 1 << 16 else "<u4")
         self.code = "H" if self.kind.itemsize == 2 else "I"
         self.letters = dict(enumerate(byte_letters()))
@@ -67,40 +73,49 @@ class WordIds:
     def __reduce__(self):
         return WordIds, (self.description,)
 
-    def _encode(self, tokenizer: Tokenizer, texts: list[str]) -> Iterator[bytes]:
-        for at in range(0, len(texts), 10_000):
-            for found in tokenizer.encode_batch_fast(texts[at : at + 10_000], add_special_tokens=False):
-                yield array(self.code, found.ids).tobytes()
-
     def _spelled(self, word: str) -> str:
         return word if word.isascii() else word.encode().decode("latin-1").translate(self.letters)
 
-    def _words(self, span: str) -> tuple[str, ...] | list[str] | None:
-        """The words of a span, or null if only the library itself may cut it."""
-        if span.isascii() and span.isalpha():
-            return (span.lower(),)
-        return WORD.findall(span.lower()) if self.settled(span) else None
+    def _encode_words(self, words: list[str]) -> Iterator[bytes]:
+        for at in range(0, len(words), TOGETHER):
+            part = words[at : at + TOGETHER]
+            found = self.pairs.encode(" ".join(map(self._spelled, part)), add_special_tokens=False)
+            ids = array(self.code, found.ids).tobytes()
+            ends = np.searchsorted(np.array(found.word_ids, dtype=np.int64), np.arange(len(part) + 1)) * self.kind.itemsize
+            yield from (ids[a:b] for a, b in pairwise(ends.tolist()))
+
+    def _encode_others(self, spans: list[str]) -> Iterator[bytes]:
+        """The ids of spans that only the library itself may cut."""
+        for at in range(0, len(spans), 10_000):
+            for found in self.whole.encode_batch_fast(spans[at : at + 10_000], add_special_tokens=False):
+                yield array(self.code, found.ids).tobytes()
 
     def _learn(self, spans: list[str]) -> None:
         self.size += sum(map(len, spans)) + 64 * len(spans)
-        cut = list(map(self._words, spans))
-        new = list(set(chain.from_iterable(filter(None, cut))) - self.words.keys())
-        self.words.update(zip(new, self._encode(self.pairs, list(map(self._spelled, new)))))
-        known, others = self.words, []
-        for span, words in zip(spans, cut):
-            if words is None:
-                others.append(span)
-            else:
-                self.spans[span] = known[words[0]] if len(words) == 1 else b"".join([known[w] for w in words])
-        self.spans.update(zip(others, self._encode(self.whole, others)))
+        settled = list(filter(self.settled, spans))
+        words = WORD.findall("\n".join([*settled, ""]).lower())
+        new = list(set(words).difference(self.words, "\n"))
+        self.words.update(zip(new, self._encode_words(new)))
+        ids = list(map(self.words.get, words))  # null for a line break
+        ends = [i for i, found in enumerate(ids) if found is None]
+        self.spans.update(zip(settled, [b"".join(ids[a + 1 : b]) for a, b in pairwise([-1, *ends])]))
+        if len(settled) < len(spans):
+            others = list(set(spans).difference(settled))
+            self.spans.update(zip(others, self._encode_others(others)))
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text, ``kind`` each."""
         if self.size > REMEMBERED:  # letters and entries remembered, so memory stays bounded
             self.words, self.spans, self.size = {}, {}, 0
-        cut = [(t or "").replace("\n", " ").split(" ") for t in texts]
-        self._learn(list(set().union(*cut).difference(self.spans)))
-        return [b"".join(map(self.spans.__getitem__, spans)) for spans in cut]
+        cut = pc.split_pattern(pa.array([(t or "").replace("\n", " ") for t in texts], pa.large_string()), " ")
+        places = cut.flatten().dictionary_encode()
+        spans = places.dictionary.to_numpy(zero_copy_only=False).tolist()
+        known = list(map(self.spans.get, spans))
+        self._learn([span for span, ids in zip(spans, known) if ids is None])
+        known = [self.spans[span] if ids is None else ids for span, ids in zip(spans, known)]
+        _, starts, data = pa.array(known, pa.large_binary()).take(places.indices).buffers()
+        ends = np.frombuffer(starts, dtype=np.int64)[cut.offsets.to_numpy()].tolist()
+        return [data[a:b].to_pybytes() for a, b in pairwise(ends)]
 
 
 class RangeCoder:

@@ -56,6 +56,33 @@ def test_ids_equal_the_librarys(library):
         assert got == [library.encode(t or "", add_special_tokens=False).ids for t in texts]
 
 
+def test_texts_without_words(library):
+    encoder = K.WordIds(library.to_str())
+    assert encoder.encode([]) == []
+    assert encoder.encode(["", None, " \n "]) == [b"", b"", b""]
+
+
+def test_new_words_are_encoded_many_at_a_time(library):
+    class Counted:
+        def __init__(self, tokenizer):
+            self.tokenizer, self.texts = tokenizer, 0
+
+        def encode(self, text, **options):
+            self.texts += 1
+            return self.tokenizer.encode(text, **options)
+
+        def encode_batch_fast(self, texts, **options):
+            self.texts += len(texts)
+            return self.tokenizer.encode_batch_fast(texts, **options)
+
+    text = " ".join(f"{a}{b}{c}é, {c}{a}." for a in "abcdefghij" for b in "klmnopqrst" for c in "uvwxyzabcd")
+    encoder = K.WordIds(library.to_str())
+    encoder.pairs = Counted(encoder.pairs)
+    [ids] = encoder.encode([text])
+    assert np.frombuffer(ids, encoder.kind).tolist() == library.encode(text, add_special_tokens=False).ids
+    assert encoder.pairs.texts < 10
+
+
 def _expected(library, rows):
     ids = [[*library.encode(t or "", add_special_tokens=False).ids, 2] for _, t in rows]
     starts = accumulate(map(len, ids), initial=0)
